@@ -1,0 +1,29 @@
+"""Order summary reports against their DuckDB reference SQL, at sf0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import rows_match
+from tests.conftest import duck, scale_dir
+from vitrine.plans import order_stats as m
+
+CASES = [
+    (m.order_stats_by_state, m.ORDER_STATS_BY_STATE_SQL),
+    (m.monthly_order_stats_by_state, m.MONTHLY_ORDER_STATS_BY_STATE_SQL),
+    (m.rollup_order_stats, m.ROLLUP_ORDER_STATS_SQL),
+    (m.cube_order_stats, m.CUBE_ORDER_STATS_SQL),
+    (m.describe_orders, m.DESCRIBE_ORDERS_SQL),
+    (m.order_value_percentiles, m.ORDER_VALUE_PERCENTILES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, folder, job, sql):
+    base = scale_dir(folder)
+    got = job(spark, base).collect()
+    want = duck(base).sql(sql).fetchall()
+    ok, msg = rows_match(got, want)
+    assert ok, msg
+    assert got, "empty result"
