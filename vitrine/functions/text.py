@@ -1,4 +1,4 @@
-"""Text helpers for names: tokens split on spaces."""
+"""Text helpers for names: tokens are maximal runs of non-whitespace characters."""
 
 from __future__ import annotations
 
@@ -11,12 +11,12 @@ def _col(c: str | Column) -> Column:
 
 
 def first_token(text: str | Column) -> Column:
-    """First maximal run of non-space characters; NULL when there is none."""
-    t = F.regexp_extract(_col(text), r"^ *([^ ]+)", 1)
+    """First maximal run of non-whitespace characters; NULL when there is none."""
+    t = F.regexp_extract(_col(text), r"^\s*(\S+)", 1)
     return F.when(t != F.lit(""), t)
 
 
 def last_token(text: str | Column) -> Column:
-    """Last maximal run of non-space characters; NULL when there is none."""
-    t = F.regexp_extract(_col(text), r"([^ ]+) *\z", 1)
+    """Last maximal run of non-whitespace characters; NULL when there is none."""
+    t = F.regexp_extract(_col(text), r"(\S+)\s*\z", 1)
     return F.when(t != F.lit(""), t)
