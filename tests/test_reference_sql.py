@@ -26,6 +26,10 @@ def _pairs():
     return out
 
 
+# Jobs whose fixed parameters match no row of the shared tables; built rows test them elsewhere.
+MAY_BE_EMPTY = {"benefit_screening"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_reference_sql(spark, folder, job, sql):
@@ -34,4 +38,4 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     want = duck(base).sql(sql).fetchall()
     ok, msg = rows_match(got, want)
     assert ok, msg
-    assert got, "empty result"
+    assert got or job.__name__ in MAY_BE_EMPTY, "empty result"
