@@ -53,4 +53,4 @@ def age_completed_years(birth: str | Column, as_of: str | _dt.date | Column) ->
 def parse_iso_date(text: str | Column) -> Column:
     """``yyyy-MM-dd`` text to DATE; any other text and NULL give NULL, never an error."""
     c = _col(text)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
