@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from vitrine.sources.files import write_table, write_text_lines
 
 EXPORT_FORMATS = ("parquet", "orc", "json", "csv", "text")
+# Text formats write timestamps with microseconds and an offset, so they read back exactly.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def export_files(df: DataFrame, root: str) -> dict[str, str]:
@@ -24,8 +26,9 @@ def export_files(df: DataFrame, root: str) -> dict[str, str]:
     paths = {fmt: f"{root.rstrip('/')}/{fmt}" for fmt in EXPORT_FORMATS}
     write_table(df, paths["parquet"], "parquet")
     write_table(df, paths["orc"], "orc")
-    write_table(df, paths["json"], "json")
-    write_table(df, paths["csv"], "csv", header=True)
+    write_table(df, paths["json"], "json", timestampFormat=TEXT_TIMESTAMP_FORMAT)
+    write_table(df, paths["csv"], "csv", header=True, timestampFormat=TEXT_TIMESTAMP_FORMAT,
+                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     write_text_lines(df, paths["text"], ";")
     return paths
 
@@ -34,6 +37,7 @@ def save_catalog_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Save ``df`` as catalog table ``name`` with its data at ``path``, replacing an earlier
     table of that name, and return the table read back by name."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    df.sparkSession.catalog.refreshTable(name)
     return df.sparkSession.table(name)
 
 
