@@ -1,7 +1,12 @@
 """Removing copies.
 
-The shop's tables promise that rows equal in their key are exact copies, so keeping any
-one row per key is exact. Projecting the needed columns first keeps the shuffle narrow.
+The shop's tables promise that rows equal in their key are exact copies, so one row per
+key is the same as one row per distinct projected row. Grouping on every projected column
+(``distinct``) is preferred over keeping the first row per key: it runs as a hash
+aggregate with partial de-duplication before the shuffle, lets filters on any column move
+below it to the scan, and gives every branch of a plan the same subtree, so Spark reuses
+one shuffle instead of repeating it. Columns Spark cannot group on (maps) fall back to
+keeping one row per key.
 """
 
 from __future__ import annotations
@@ -9,13 +14,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+
+def _has_map(t: DataType) -> bool:
+    if isinstance(t, MapType):
+        return True
+    if isinstance(t, ArrayType):
+        return _has_map(t.elementType)
+    if isinstance(t, StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    return False
+
+
+def _groupable(df: DataFrame) -> bool:
+    return not any(_has_map(f.dataType) for f in df.schema.fields)
 
 
 def distinct_by_key(df: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key``; partial deduplication runs before the shuffle on the key."""
+    """One row per ``key`` (rows sharing the key are copies), keeping ``key`` and ``columns``."""
     if columns is not None:
         df = df.select(*dict.fromkeys([*key, *columns]))
-    return df.dropDuplicates(list(key))
+    return df.distinct() if _groupable(df) else df.dropDuplicates(list(key))
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -26,11 +46,12 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def distinct_within(df: DataFrame, partition_by: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """Deduplicate on ``key`` inside a hash partitioning on ``partition_by``.
+    """Remove copies inside a hash partitioning on ``partition_by``.
 
     Copies agree on every column, so they share ``partition_by`` and meet in one partition.
     A later window, aggregate or join on ``partition_by`` reuses this partitioning, which
-    saves a full shuffle of the table compared with deduplicating on ``key`` first.
+    saves a full shuffle of the table compared with de-duplicating on ``key`` first.
+    ``df`` should hold only the columns the caller needs.
     """
-    cols = list(dict.fromkeys([*partition_by, *key]))
-    return df.repartition(*partition_by).dropDuplicates(cols)
+    parted = df.repartition(*partition_by)
+    return parted.distinct() if _groupable(df) else parted.dropDuplicates(list(dict.fromkeys([*partition_by, *key])))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import shared_dir
+
 
 def pick_per_key(
     df: DataFrame,
@@ -75,6 +77,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position: str = "po
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    shared_dir(df.sparkSession)
     sorted_df = sorted_df.checkpoint(eager=True)
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,22 @@ def add_day(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(DAY, utc_date(ts))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a per-(key, day) summary derived from ``rows`` back onto ``rows``.
+
+    The keys are matched null-safely. Their values are never NULL here, but a plain equality
+    would make the optimizer add not-NULL filters to one side only, so the two branches
+    would no longer share the shuffle of ``rows``; with null-safe equality both branches
+    keep the same subtree and Spark reads one shuffle twice instead of shuffling twice.
+    """
+    renamed = summary.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in summary.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return rows.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _seq(ts: str, tie: str):
     return F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"))
 
@@ -41,7 +57,7 @@ def neighbour_days(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
         key, DAY, "_first", "_last",
         F.lag(DAY).over(w).alias("_pd"), F.lead(DAY).over(w).alias("_nd"),
     )
-    out = df.join(days, [key, DAY])
+    out = join_summary(df, days, [key, DAY])
     return (
         out.withColumn("_prev_day", F.when(seq == F.col("_first"), F.col("_pd")).otherwise(F.col(DAY)))
         .withColumn("_next_day", F.when(seq == F.col("_last"), F.col("_nd")).otherwise(F.col(DAY)))
@@ -57,7 +73,7 @@ def previous_value(df: DataFrame, key: str, ts: str, tie: str, value: str, out:
     days = df.groupBy(key, DAY).agg(last.alias("_last"))
     w = Window.partitionBy(key).orderBy(DAY)
     days = days.select(key, DAY, F.lag(F.col("_last.v")).over(w).alias("_carry"))
-    joined = inner.join(days, [key, DAY])
+    joined = join_summary(inner, days, [key, DAY])
     return joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))).drop(
         "_lag", "_rn", "_carry"
     )
@@ -96,7 +112,7 @@ def moving_mean(df: DataFrame, key: str, ts: str, tie: str, value: str, n: int,
         anchors = anchors.where(F.col("_next").isNotNull()).select(
             key, F.col("_next").alias(DAY), *carry_cols
         )
-        result = base.join(anchors, [key, DAY], "left")
+        result = join_summary(base, anchors, [key, DAY], "left")
         carry_s = F.lit(None)
         carry_c = F.lit(None)
         for i in range(n - 1, 0, -1):
@@ -122,7 +138,7 @@ def running_sum(df: DataFrame, key: str, ts: str, tie: str, value: str, out: str
     days = df.groupBy(key, DAY).agg(F.sum(v).alias("_day_sum"))
     w = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(key, DAY, F.sum("_day_sum").over(w).alias("_before"))
-    joined = inner.join(days, [key, DAY])
+    joined = join_summary(inner, days, [key, DAY])
     total = F.when(
         F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY
 from vitrine.operators.dedup import distinct_by_key, distinct_within
 from vitrine.plans._common import distinct_customers, distinct_orders, with_total
@@ -234,3 +235,35 @@ SELECT c.id_cliente, k.nome, c.total_comprado, c.total_devido,
        CASE WHEN NOT late AND total_comprado > 2000 THEN 'VIP' ELSE 'STANDARD' END AS classe_cliente
 FROM c JOIN (SELECT DISTINCT id, nome FROM clientes) k ON c.id_cliente = k.id
 """
+
+
+def payment_delays(pedidos: DataFrame, pagamentos: DataFrame) -> DataFrame:
+    """Per payment method: payments of known orders and the days from order to processing
+    (UTC dates): mean, smallest and largest. Instalments count as payments of their own."""
+    pays = distinct_payments(pagamentos, ["id_pedido", "data_processamento", "forma_pagamento"])
+    orders = distinct_orders(pedidos, ["data_criacao"]).where(F.col("data_criacao").isNotNull())
+    orders = orders.select("id_pedido", utc_date("data_criacao").alias("_ordered"))
+    joined = pays.join(orders, "id_pedido").withColumn(
+        "_days", F.datediff(utc_date("data_processamento"), F.col("_ordered"))
+    )
+    return joined.groupBy("forma_pagamento").agg(
+        F.count(F.lit(1)).alias("pagamentos"),
+        F.avg("_days").alias("dias_medio"),
+        F.min("_days").alias("dias_min"),
+        F.max("_days").alias("dias_max"),
+    )
+
+
+def payment_delay_by_method(spark: SparkSession, base: str) -> DataFrame:
+    return payment_delays(load(spark, base, "pedidos"), load(spark, base, "pagamentos"))
+
+
+PAYMENT_DELAY_BY_METHOD_SQL = f"""
+WITH d AS (
+  SELECT p.forma_pagamento,
+         CAST(CAST(timezone('UTC', p.data_processamento) AS DATE) - CAST(timezone('UTC', o.data_criacao) AS DATE) AS INTEGER) AS dias
+  FROM {_PAYMENTS_SQL} p JOIN (SELECT DISTINCT id_pedido, data_criacao FROM pedidos WHERE data_criacao IS NOT NULL) o
+    ON p.id_pedido = o.id_pedido)
+SELECT forma_pagamento, count(*) AS pagamentos, avg(dias) AS dias_medio, min(dias) AS dias_min, max(dias) AS dias_max
+FROM d GROUP BY forma_pagamento
+"""
