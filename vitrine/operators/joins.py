@@ -16,3 +16,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def join_with_strategy(left: DataFrame, right: DataFrame, on, how: str = "inner", strategy: str | None = None,
+                       max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Join choosing the physical strategy: ``broadcast`` (behind :func:`bounded_broadcast`),
+    ``shuffle_hash`` or ``merge`` (sort-merge); ``None`` leaves it to the optimizer and
+    adaptive execution."""
+    if strategy == "broadcast":
+        right = bounded_broadcast(right, max_broadcast_rows)
+    elif strategy in ("shuffle_hash", "merge"):
+        right = right.hint(strategy)
+    elif strategy is not None:
+        raise ValueError(f"unknown join strategy {strategy!r}")
+    return left.join(right, on, how)

@@ -49,6 +49,35 @@ def linear_model(slope: float = 0.85, intercept: float = 0.1) -> Callable[[], Ca
     return load
 
 
+def apply_vectorised(
+    df: DataFrame, fn: Callable[..., pd.Series], inputs: Sequence[str], out: str, return_type: DataType
+) -> DataFrame:
+    """Add ``out`` = ``fn(*input Series)``: a pandas function applied to Arrow batches of rows."""
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumn(out, udf(*[F.col(c) for c in inputs]))
+
+
+def greeting_function(as_of) -> Callable[[pd.Series, pd.Series], pd.Series]:
+    """A vectorised greeting ``Olá, <name>! Você tem <age> anos.`` with the age in completed
+    years on ``as_of``: whole months (a month counts once the day of month is reached, or
+    when both dates are month ends) divided by 12, rounded down. NULL inputs give NULL."""
+    import datetime as _dt
+
+    def month_end(d: pd.Series) -> pd.Series:
+        return d.dt.is_month_end
+
+    def greet(names: pd.Series, births: pd.Series) -> pd.Series:
+        b = pd.to_datetime(births)
+        ref = pd.Timestamp(_dt.date.fromisoformat(str(as_of)))
+        months = (ref.year - b.dt.year) * 12 + (ref.month - b.dt.month)
+        short = (ref.day < b.dt.day) & ~(month_end(b) & ref.is_month_end)
+        years = ((months - short.astype("int64")) // 12).astype("Int64")
+        text = "Olá, " + names.astype("object") + "! Você tem " + years.astype("string") + " anos."
+        return text.where(names.notna() & b.notna(), None)
+
+    return greet
+
+
 def score_batches(df: DataFrame, feature: str | Column, load_model: Callable[[], Callable], out: str) -> DataFrame:
     """Add ``out`` = model(feature), loading the model once per task, not once per row.
 

@@ -12,12 +12,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 from vitrine.functions.dates import age_completed_years, age_days_method
+from vitrine.functions.money import MONEY
 from vitrine.functions.privacy import decrypt_token, encrypt_token, sha256_hex
 from vitrine.functions.validation import cpf_malformed, email_malformed
-from vitrine.operators.scoring import apply_row_function, contains_word, linear_model, score_batches
+from vitrine.operators.scoring import (
+    apply_row_function,
+    apply_vectorised,
+    contains_word,
+    greeting_function,
+    linear_model,
+    score_batches,
+)
 from vitrine.plans._common import CUSTOMER_COLUMNS, distinct_customers, distinct_orders, with_total
 from vitrine.sources.tables import load
 
@@ -287,3 +295,54 @@ SELECT o.id_pedido, c.nome, o.produto, CAST(o.valor_unitario * o.quantidade AS D
        sha256(c.email) AS email_hash
 FROM (SELECT DISTINCT * FROM pedidos WHERE uf = 'RJ') o JOIN (SELECT DISTINCT * FROM clientes) c ON o.id_cliente = c.id
 """
+
+
+def greetings_vectorised(clientes: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """The customer greeting built by a vectorised (pandas) function of name and birth date.
+
+    Gives the same text as :func:`greetings`, which uses native expressions; this form is for
+    teams whose greeting rules live in Python.
+    """
+    people = distinct_customers(clientes, ["nome", "data_nasc"])
+    out = apply_vectorised(people, greeting_function(as_of), ["nome", "data_nasc"], "saudacao", StringType())
+    return out.select("id", "nome", "saudacao")
+
+
+def customer_greeting_vectorised(spark: SparkSession, base: str) -> DataFrame:
+    return greetings_vectorised(load(spark, base, "clientes"))
+
+
+CUSTOMER_GREETING_VECTORISED_SQL = f"""
+SELECT id, nome, 'Olá, ' || nome || '! Você tem ' || CAST({_AGE_YEARS_SQL} AS VARCHAR) || ' anos.' AS saudacao
+FROM {_CUSTOMERS_SQL}
+"""
+
+
+def customer_summary(clientes: DataFrame, pedidos: DataFrame) -> DataFrame:
+    """Every registered customer with their number of orders and revenue, 0 for customers
+    who never bought. Orders reduce to one row per customer first (partial aggregation, so a
+    customer with a tenth of all orders costs nothing extra), then a right join keeps every
+    customer of the register."""
+    orders = with_total(distinct_orders(pedidos, ["id_cliente", "valor_unitario", "quantidade"]))
+    per_customer = orders.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_r")
+    )
+    people = distinct_customers(clientes, ["nome", "uf"])
+    joined = per_customer.join(people, per_customer["id_cliente"] == people["id"], "right")
+    return joined.select(
+        "id", "nome", "uf",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("pedidos"),
+        F.coalesce(F.col("_r"), F.lit(0)).cast(MONEY).alias("receita"),
+    )
+
+
+def customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
+    return customer_summary(load(spark, base, "clientes"), load(spark, base, "pedidos"))
+
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH o AS (SELECT id_cliente, count(*) AS n, sum(CAST(valor_unitario * quantidade AS DECIMAL(38,2))) AS r
+           FROM (SELECT DISTINCT * FROM pedidos) WHERE id_cliente IS NOT NULL GROUP BY id_cliente)
+SELECT c.id, c.nome, c.uf, CAST(coalesce(o.n, 0) AS BIGINT) AS pedidos, CAST(coalesce(o.r, 0) AS DECIMAL(38,2)) AS receita
+FROM o RIGHT JOIN {_CUSTOMERS_SQL} c ON o.id_cliente = c.id
+"""

@@ -22,14 +22,18 @@ TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def export_files(df: DataFrame, root: str) -> dict[str, str]:
     """Write ``df`` under ``root`` once per format (Parquet, ORC, JSON Lines, CSV with header,
     text lines joined by ``;``); a rerun replaces every folder. Returns the folder per format.
+
+    ``df`` is computed once, into Parquet; the other formats are written from that Parquet
+    copy, so an expensive ``df`` (a de-duplication shuffle, say) is not recomputed per format.
     """
     paths = {fmt: f"{root.rstrip('/')}/{fmt}" for fmt in EXPORT_FORMATS}
     write_table(df, paths["parquet"], "parquet")
-    write_table(df, paths["orc"], "orc")
-    write_table(df, paths["json"], "json", timestampFormat=TEXT_TIMESTAMP_FORMAT)
-    write_table(df, paths["csv"], "csv", header=True, timestampFormat=TEXT_TIMESTAMP_FORMAT,
+    written = df.sparkSession.read.schema(df.schema).parquet(paths["parquet"])
+    write_table(written, paths["orc"], "orc")
+    write_table(written, paths["json"], "json", timestampFormat=TEXT_TIMESTAMP_FORMAT)
+    write_table(written, paths["csv"], "csv", header=True, timestampFormat=TEXT_TIMESTAMP_FORMAT,
                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    write_text_lines(df, paths["text"], ";")
+    write_text_lines(written, paths["text"], ";")
     return paths
 
 
