@@ -21,48 +21,58 @@ DAY = "_day"
 
 
 def add_day(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn(DAY, utc_date(ts))
+    """Add ``_day``, the UTC date of ``ts``; rows with NULL ``ts`` are dropped.
+
+    The explicit not-NULL filter sits below any later shuffle, so joins on ``_day`` need no
+    extra filter on one side only and both sides of a self-join keep the same subtree.
+    """
+    return df.withColumn(DAY, utc_date(ts)).where(F.col(DAY).isNotNull())
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join a per-(key, day) summary derived from ``rows`` back onto ``rows``.
 
-    The keys are matched null-safely. Their values are never NULL here, but a plain equality
-    would make the optimizer add not-NULL filters to one side only, so the two branches
-    would no longer share the shuffle of ``rows``; with null-safe equality both branches
-    keep the same subtree and Spark reads one shuffle twice instead of shuffling twice.
+    ``rows`` is hash-partitioned by the same keys, so the join reuses that partitioning and
+    only the small summary is shuffled.
     """
-    renamed = summary.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in summary.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return rows.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    return rows.join(summary, keys, how)
 
 
 def _seq(ts: str, tie: str):
     return F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"))
 
 
+def _in_day_positions(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
+    """Add ``_i`` (1-based position of the row in its key and day) and ``_cnt`` (rows that day)."""
+    w_day = Window.partitionBy(key, DAY).orderBy(ts, tie)
+    return df.withColumn("_i", F.row_number().over(w_day)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, DAY))
+    )
+
+
 def neighbour_days(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
     """Add ``_prev_day`` and ``_next_day``: UTC dates of the previous and next row of the key.
 
-    ``df`` must carry ``_day`` (see :func:`add_day`). Within a day the neighbour of any row
-    but the first (last) is on the same day; across days it is the previous (next) active day.
+    ``df`` must carry ``_day`` (see :func:`add_day`) and be partitioned by (key, ``_day``).
+    A row inside its day has both neighbours on the same day. Only each day's first and last
+    rows (at most two per key and day) are sequenced per key to find the neighbouring active
+    days; they are then put back beside the inner rows with a union, so the table is never
+    joined to itself.
     """
-    seq = _seq(ts, tie)
-    days = df.groupBy(key, DAY).agg(F.min(seq).alias("_first"), F.max(seq).alias("_last"))
-    w = Window.partitionBy(key).orderBy(DAY)
-    days = days.select(
-        key, DAY, "_first", "_last",
-        F.lag(DAY).over(w).alias("_pd"), F.lead(DAY).over(w).alias("_nd"),
+    cols = df.columns
+    pos = _in_day_positions(df, key, ts, tie)
+    edge = (F.col("_i") == 1) | (F.col("_i") == F.col("_cnt"))
+    inner = pos.where(~edge).select(*cols, F.col(DAY).alias("_prev_day"), F.col(DAY).alias("_next_day"))
+    w = Window.partitionBy(key).orderBy(ts, tie)
+    edges = pos.where(edge).select(
+        *cols, "_i", "_cnt", F.lag(DAY).over(w).alias("_lag_day"), F.lead(DAY).over(w).alias("_lead_day")
     )
-    out = join_summary(df, days, [key, DAY])
-    return (
-        out.withColumn("_prev_day", F.when(seq == F.col("_first"), F.col("_pd")).otherwise(F.col(DAY)))
-        .withColumn("_next_day", F.when(seq == F.col("_last"), F.col("_nd")).otherwise(F.col(DAY)))
-        .drop("_first", "_last", "_pd", "_nd")
+    edges = edges.select(
+        *cols,
+        F.when(F.col("_i") == 1, F.col("_lag_day")).otherwise(F.col(DAY)).alias("_prev_day"),
+        F.when(F.col("_i") == F.col("_cnt"), F.col("_lead_day")).otherwise(F.col(DAY)).alias("_next_day"),
     )
+    return inner.unionByName(edges)
 
 
 def previous_value(df: DataFrame, key: str, ts: str, tie: str, value: str, out: str) -> DataFrame:
@@ -70,7 +80,7 @@ def previous_value(df: DataFrame, key: str, ts: str, tie: str, value: str, out:
     w_day = Window.partitionBy(key, DAY).orderBy(ts, tie)
     inner = df.withColumn("_lag", F.lag(value).over(w_day)).withColumn("_rn", F.row_number().over(w_day))
     last = F.max(F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"), F.col(value).alias("v")))
-    days = df.groupBy(key, DAY).agg(last.alias("_last"))
+    days = df.groupBy(key, DAY).agg(last.alias("_last"), F.count(F.lit(1)).alias("_rows"))
     w = Window.partitionBy(key).orderBy(DAY)
     days = days.select(key, DAY, F.lag(F.col("_last.v")).over(w).alias("_carry"))
     joined = join_summary(inner, days, [key, DAY])
@@ -148,15 +158,14 @@ def running_sum(df: DataFrame, key: str, ts: str, tie: str, value: str, out: str
 def rank_desc(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Add ``out``: 1 + the number of rows of the key with a strictly greater ``value``.
 
-    NULL values rank after all others, sharing one rank. The rank comes from a histogram of
-    (key, value) counts, so the window sorts distinct values rather than rows.
+    NULL values rank after all others, sharing one rank. The rank comes from a running count
+    over a histogram of (key, value) counts, so the window sorts distinct values rather than
+    rows; NULL sorts last, which gives NULL the rank 1 + the number of non-NULL values.
     """
-    v = F.col(value)
-    hist = df.where(v.isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(key, value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).alias("_r"))
-    non_null = df.groupBy(key).agg(F.count(v).alias("_nn"))
-    null_ranks = non_null.select(key, F.lit(None).cast(df.schema[value].dataType).alias(value), (F.col("_nn") + 1).alias("_r"))
-    table = ranks.unionByName(null_ranks).withColumnRenamed(key, "_rk").withColumnRenamed(value, "_rv")
+    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(key).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select(
+        F.col(key).alias("_rk"), F.col(value).alias("_rv"), (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).alias("_r")
+    )
     cond = (F.col(key) == F.col("_rk")) & F.col(value).eqNullSafe(F.col("_rv"))
-    return df.join(table, cond).withColumn(out, F.col("_r").cast("int")).drop("_rk", "_rv", "_r")
+    return df.join(ranks, cond).withColumn(out, F.col("_r").cast("int")).drop("_rk", "_rv", "_r")

@@ -69,40 +69,47 @@ FROM o GROUP BY CUBE (uf, year({_DUCK_DAY}))
 
 # Per customer: rank by value (NULL last, sharing one rank) and the previous order's value.
 # A customer may hold a tenth of all orders, so neither measure windows over a whole
-# customer: the rank comes from a histogram of distinct values, and the previous value is a
-# lag inside (customer, UTC day) with each day's first order taking the previous day's last.
+# customer's orders. Orders are de-duplicated inside a (customer, UTC day) partitioning
+# that every branch below shares, so the table is shuffled once:
+# - the previous value is a lag inside (customer, day); each day's first order takes the
+#   previous day's last value from a per-customer window over the days' first and last
+#   orders only (at most two per customer and day), stitched back with a union;
+# - the rank is 1 + the number of the customer's orders with a greater value, read from a
+#   running count over a histogram of distinct values (NULL sorts last, so NULL totals get
+#   1 + the number of non-NULL totals).
 ORDER_RANK_AND_CHANGE_SPARK = f"""
-WITH orders AS (
-  SELECT DISTINCT id_pedido, id_cliente, data_criacao, {_TOTAL} AS valor_total, {UTC_DAY} AS dia
-  FROM pedidos WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL
+WITH dated AS (
+  SELECT /*+ REPARTITION(id_cliente, dia) */
+         id_pedido, id_cliente, data_criacao, {_TOTAL} AS valor_total, {UTC_DAY} AS dia
+  FROM pedidos
+  WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL AND {UTC_DAY} IS NOT NULL
 ),
-in_day AS (
+orders AS (SELECT DISTINCT * FROM dated),
+positioned AS (
   SELECT *,
-         lag(valor_total) OVER (PARTITION BY id_cliente, dia ORDER BY data_criacao, id_pedido) AS lag_in_day,
-         row_number() OVER (PARTITION BY id_cliente, dia ORDER BY data_criacao, id_pedido) AS pos_in_day
+         row_number() OVER (PARTITION BY id_cliente, dia ORDER BY data_criacao, id_pedido) AS pos,
+         count(*) OVER (PARTITION BY id_cliente, dia) AS cnt,
+         lag(valor_total) OVER (PARTITION BY id_cliente, dia ORDER BY data_criacao, id_pedido) AS lag_in_day
   FROM orders
 ),
-day_last AS (
-  SELECT id_cliente, dia, max(named_struct('t', data_criacao, 'i', id_pedido, 'v', valor_total)).v AS last_value
-  FROM orders GROUP BY id_cliente, dia
+edges AS (
+  SELECT *, lag(valor_total) OVER (PARTITION BY id_cliente ORDER BY data_criacao, id_pedido) AS lag_edge
+  FROM positioned WHERE pos = 1 OR pos = cnt
 ),
-carry AS (
-  SELECT id_cliente, dia, lag(last_value) OVER (PARTITION BY id_cliente ORDER BY dia) AS carried FROM day_last
+sequenced AS (
+  SELECT id_cliente, id_pedido, data_criacao, valor_total, lag_in_day AS valor_pedido_anterior
+  FROM positioned WHERE pos > 1
+  UNION ALL
+  SELECT id_cliente, id_pedido, data_criacao, valor_total, lag_edge FROM edges WHERE pos = 1
 ),
 histogram AS (
-  SELECT id_cliente, valor_total, count(*) AS n FROM orders WHERE valor_total IS NOT NULL GROUP BY id_cliente, valor_total
+  SELECT id_cliente, valor_total, count(*) AS n FROM orders GROUP BY id_cliente, valor_total
 ),
 ranks AS (
   SELECT id_cliente, valor_total,
-         1 + coalesce(sum(n) OVER (PARTITION BY id_cliente ORDER BY valor_total DESC
+         1 + coalesce(sum(n) OVER (PARTITION BY id_cliente ORDER BY valor_total DESC NULLS LAST
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rank_valor
   FROM histogram
-  UNION ALL
-  SELECT id_cliente, CAST(NULL AS DECIMAL(38,2)), 1 + count(valor_total) FROM orders GROUP BY id_cliente
-),
-sequenced AS (
-  SELECT d.*, CASE WHEN d.pos_in_day = 1 THEN c.carried ELSE d.lag_in_day END AS valor_pedido_anterior
-  FROM in_day d JOIN carry c ON d.id_cliente = c.id_cliente AND d.dia = c.dia
 )
 SELECT s.id_cliente, s.id_pedido, s.data_criacao, s.valor_total, CAST(r.rank_valor AS INT) AS rank_valor,
        s.valor_pedido_anterior, CAST(s.valor_total - s.valor_pedido_anterior AS DECIMAL(38,2)) AS diferenca
