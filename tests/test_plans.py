@@ -5,6 +5,7 @@ the sequence jobs; plus behaviour of the SQL surface and screening lists on buil
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -130,3 +131,23 @@ def test_greeting_text(spark):
                                "id bigint, nome string, data_nasc date")
     got = {r.id: (r.idade, r.saudacao) for r in customers.greetings(df).collect()}
     assert got == {1: (33, "Olá, Ana Lima! Você tem 33 anos."), 2: (34, None), 3: (None, None)}
+
+
+SHARED_INPUT = [
+    order_history.purchase_gaps,
+    order_history.moving_average_spend,
+    order_history.cumulative_revenue_by_state,
+    order_history.order_share_of_customer,
+    payments.payment_status_report,
+    sql_reports.order_rank_and_change,
+    order_reports.revenue_extremes,
+    order_reports.states_above_average,
+]
+
+
+@pytest.mark.parametrize("job", SHARED_INPUT, ids=[j.__name__ for j in SHARED_INPUT])
+def test_each_table_is_read_once(spark, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    final = _executed(job(spark, scale_dir("sf0.01"))).split("== Initial Plan ==")[0]
+    tables = re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[file:[^\]]*/([a-z_]+)\.parquet\]", final)
+    assert tables and len(tables) == len(set(tables)), tables
