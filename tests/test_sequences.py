@@ -12,8 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_match
-from vitrine.operators.dedup import distinct_within
-from vitrine.operators.sequences import DAY, add_day, moving_mean, neighbour_days, previous_value, rank_desc, running_sum
+from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, previous_value, rank_desc, running_sum
 
 UTC = dt.timezone.utc
 
@@ -31,10 +30,11 @@ def _rows(seed: int):
     return rows
 
 
-@pytest.fixture(scope="module", params=[1, 2])
+@pytest.fixture(scope="module", params=[(1, 60), (2, 60), (3, 86400), (4, 1)])
 def orders(spark, request):
-    df = spark.createDataFrame(_rows(request.param), "k bigint, id string, ts timestamp, v decimal(12,2)")
-    return distinct_within(add_day(df, "ts"), ["k", DAY], ["id"])
+    seed, width = request.param
+    df = spark.createDataFrame(_rows(seed), "k bigint, id string, ts timestamp, v decimal(12,2)")
+    return bucketed(df, "k", "ts", width)
 
 
 def _check(got, want):

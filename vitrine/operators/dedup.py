@@ -46,12 +46,11 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def distinct_within(df: DataFrame, partition_by: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """Remove copies inside a hash partitioning on ``partition_by``.
+    """Remove copies, then hash-partition by ``partition_by`` for a later window, aggregate or
+    join on those columns to reuse.
 
-    Copies agree on every column, so they share ``partition_by`` and meet in one partition.
-    A later window, aggregate or join on ``partition_by`` reuses this partitioning, which
-    saves a full shuffle of the table compared with de-duplicating on ``key`` first.
+    Copies are removed before the repartition, with partial de-duplication on the map side,
+    so a group of copies holding a third of the table never reaches one task whole.
     ``df`` should hold only the columns the caller needs.
     """
-    parted = df.repartition(*partition_by)
-    return parted.distinct() if _groupable(df) else parted.dropDuplicates(list(dict.fromkeys([*partition_by, *key])))
+    return distinct_by_key(df, list(key)).repartition(*partition_by)

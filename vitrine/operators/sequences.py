@@ -2,12 +2,15 @@
 
 A plain window partitioned by the key sends all of a key's rows to one task, and one
 customer or state may hold a third of the table. These operators split each key's sequence
-into calendar-day buckets: the row-level window runs inside (key, day), and only a small
-per-day summary, bounded by the number of days rather than by the data, is sequenced per
-key to carry values across day boundaries. The result equals the plain window exactly.
-
-Inputs must already be deduplicated and restricted to rows with non-NULL key and time; the
-order of rows is (time, tie) where ``tie`` makes it total.
+into time buckets (one per UTC minute by default): the row-level window runs inside
+(key, bucket), and only a small table of each bucket's edge rows or totals, bounded by the
+number of buckets a key has rather than by its rows, is sequenced per key to carry values
+across bucket boundaries. The result equals the plain window exactly; the bucket width only
+decides how finely a hot key is spread over tasks.
+
+Inputs come from :func:`bucketed`: copies removed, rows with NULL key or time dropped,
+and the rows hash-partitioned by (key, bucket), a partitioning every window, aggregate and
+join below reuses. Rows are ordered by (time, tie), where ``tie`` makes the order total.
 """
 
 from __future__ import annotations
@@ -18,111 +21,104 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import utc_date
 
 DAY = "_day"
+BUCKET = "_bucket"
+BUCKET_SECONDS = 60
 
 
-def add_day(df: DataFrame, ts: str) -> DataFrame:
-    """Add ``_day``, the UTC date of ``ts``; rows with NULL ``ts`` are dropped.
+def bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Distinct rows with ``_day`` (UTC date of ``ts``) and ``_bucket`` (time slice of
+    ``bucket_seconds``), hash-partitioned by (key, ``_bucket``).
 
-    The explicit not-NULL filter sits below any later shuffle, so joins on ``_day`` need no
-    extra filter on one side only and both sides of a self-join keep the same subtree.
+    Copies are removed first, with partial de-duplication before the shuffle, so even a
+    group of copies holding a third of the table collapses on the map side. The not-NULL
+    filters sit below every later shuffle, so the optimizer adds no filter to one side of a
+    later self-join only, and both sides share one shuffle.
     """
-    return df.withColumn(DAY, utc_date(ts)).where(F.col(DAY).isNotNull())
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join a per-(key, day) summary derived from ``rows`` back onto ``rows``.
-
-    ``rows`` is hash-partitioned by the same keys, so the join reuses that partitioning and
-    only the small summary is shuffled.
-    """
-    return rows.join(summary, keys, how)
-
-
-def _seq(ts: str, tie: str):
-    return F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"))
-
-
-def _in_day_positions(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
-    """Add ``_i`` (1-based position of the row in its key and day) and ``_cnt`` (rows that day)."""
-    w_day = Window.partitionBy(key, DAY).orderBy(ts, tie)
-    return df.withColumn("_i", F.row_number().over(w_day)).withColumn(
-        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, DAY))
+    width = int(bucket_seconds) * 1_000_000
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
+    rows = rows.withColumn(DAY, utc_date(ts)).withColumn(BUCKET, F.floor(F.unix_micros(ts) / F.lit(width)).cast("long"))
+    rows = rows.where(F.col(DAY).isNotNull() & F.col(BUCKET).isNotNull())
+    return rows.repartition(key, BUCKET)
+
+
+def _positions(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
+    """Add ``_i`` (1-based position of the row in its key and bucket) and ``_cnt`` (rows in it)."""
+    w = Window.partitionBy(key, BUCKET).orderBy(ts, tie)
+    return df.withColumn("_i", F.row_number().over(w)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, BUCKET))
     )
 
 
 def neighbour_days(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
     """Add ``_prev_day`` and ``_next_day``: UTC dates of the previous and next row of the key.
 
-    ``df`` must carry ``_day`` (see :func:`add_day`) and be partitioned by (key, ``_day``).
-    A row inside its day has both neighbours on the same day. Only each day's first and last
-    rows (at most two per key and day) are sequenced per key to find the neighbouring active
-    days; they are then put back beside the inner rows with a union, so the table is never
-    joined to itself.
+    A row inside its bucket has both neighbours in the same bucket. Only each bucket's first
+    and last rows (at most two per key and bucket) are sequenced per key to find neighbours
+    across buckets; they are put back beside the inner rows with a union, so the table is
+    never joined to itself.
     """
     cols = df.columns
-    pos = _in_day_positions(df, key, ts, tie)
+    pos = _positions(df, key, ts, tie)
+    w_in = Window.partitionBy(key, BUCKET).orderBy(ts, tie)
+    pos = pos.withColumn("_lag_in", F.lag(DAY).over(w_in)).withColumn("_lead_in", F.lead(DAY).over(w_in))
     edge = (F.col("_i") == 1) | (F.col("_i") == F.col("_cnt"))
-    inner = pos.where(~edge).select(*cols, F.col(DAY).alias("_prev_day"), F.col(DAY).alias("_next_day"))
+    inner = pos.where(~edge).select(*cols, F.col("_lag_in").alias("_prev_day"), F.col("_lead_in").alias("_next_day"))
     w = Window.partitionBy(key).orderBy(ts, tie)
     edges = pos.where(edge).select(
-        *cols, "_i", "_cnt", F.lag(DAY).over(w).alias("_lag_day"), F.lead(DAY).over(w).alias("_lead_day")
+        *cols, "_i", "_cnt", "_lag_in", "_lead_in",
+        F.lag(DAY).over(w).alias("_lag_edge"), F.lead(DAY).over(w).alias("_lead_edge"),
     )
     edges = edges.select(
         *cols,
-        F.when(F.col("_i") == 1, F.col("_lag_day")).otherwise(F.col(DAY)).alias("_prev_day"),
-        F.when(F.col("_i") == F.col("_cnt"), F.col("_lead_day")).otherwise(F.col(DAY)).alias("_next_day"),
+        F.when(F.col("_i") == 1, F.col("_lag_edge")).otherwise(F.col("_lag_in")).alias("_prev_day"),
+        F.when(F.col("_i") == F.col("_cnt"), F.col("_lead_edge")).otherwise(F.col("_lead_in")).alias("_next_day"),
     )
     return inner.unionByName(edges)
 
 
 def previous_value(df: DataFrame, key: str, ts: str, tie: str, value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the key in (ts, tie) order, NULL for the first."""
-    w_day = Window.partitionBy(key, DAY).orderBy(ts, tie)
-    inner = df.withColumn("_lag", F.lag(value).over(w_day)).withColumn("_rn", F.row_number().over(w_day))
-    last = F.max(F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"), F.col(value).alias("v")))
-    days = df.groupBy(key, DAY).agg(last.alias("_last"), F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy(key).orderBy(DAY)
-    days = days.select(key, DAY, F.lag(F.col("_last.v")).over(w).alias("_carry"))
-    joined = join_summary(inner, days, [key, DAY])
-    return joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))).drop(
-        "_lag", "_rn", "_carry"
-    )
+    cols = df.columns
+    pos = _positions(df, key, ts, tie)
+    pos = pos.withColumn("_lag_in", F.lag(value).over(Window.partitionBy(key, BUCKET).orderBy(ts, tie)))
+    edge = (F.col("_i") == 1) | (F.col("_i") == F.col("_cnt"))
+    inner = pos.where(F.col("_i") > 1).select(*cols, F.col("_lag_in").alias(out))
+    w = Window.partitionBy(key).orderBy(ts, tie)
+    firsts = pos.where(edge).select(*cols, "_i", F.lag(value).over(w).alias(out)).where(F.col("_i") == 1).drop("_i")
+    return inner.unionByName(firsts)
 
 
 def moving_mean(df: DataFrame, key: str, ts: str, tie: str, value: str, n: int, out: str) -> DataFrame:
     """Add ``out``: mean of the non-NULL ``value`` over this row and the ``n - 1`` rows before it.
 
-    Fewer rows at the start; NULL when all are NULL. Each day keeps its last ``n - 1`` rows as
-    a tail; trailing sums over the tails give, for every day, the carry-in from earlier days.
+    Fewer rows at the start; NULL when all are NULL. Each bucket keeps its last ``n - 1``
+    rows as a tail; trailing sums over the tails, sequenced per key, give every bucket the
+    carry-in from earlier buckets.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     v = F.col(value)
-    w_day = Window.partitionBy(key, DAY).orderBy(ts, tie)
-    frame = w_day.rowsBetween(-(n - 1), 0)
+    w_b = Window.partitionBy(key, BUCKET).orderBy(ts, tie)
+    frame = w_b.rowsBetween(-(n - 1), 0)
     base = (
-        df.withColumn("_i", F.row_number().over(w_day))
-        .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, DAY)))
+        _positions(df, key, ts, tie)
         .withColumn("_s_in", F.sum(v).over(frame))
         .withColumn("_c_in", F.count(v).over(frame))
     )
     if n == 1:
-        total_s, total_c = F.col("_s_in"), F.col("_c_in")
-        result = base
+        result = base.withColumn("_ts", F.col("_s_in")).withColumn("_tc", F.col("_c_in"))
     else:
-        tail = base.where(F.col("_i") > F.col("_cnt") - (n - 1)).select(key, DAY, ts, tie, value, "_i", "_cnt")
+        tail = base.where(F.col("_i") > F.col("_cnt") - (n - 1)).select(key, BUCKET, ts, tie, value, "_i", "_cnt")
         w_t = Window.partitionBy(key).orderBy(ts, tie)
+        carry_cols = []
         for k in range(1, n):
             tail = tail.withColumn(f"_S{k}", F.sum(v).over(w_t.rowsBetween(-(k - 1), 0)))
             tail = tail.withColumn(f"_C{k}", F.count(v).over(w_t.rowsBetween(-(k - 1), 0)))
+            carry_cols += [f"_S{k}", f"_C{k}"]
         anchors = tail.where(F.col("_i") == F.col("_cnt"))
-        w_d = Window.partitionBy(key).orderBy(DAY)
-        anchors = anchors.withColumn("_next", F.lead(DAY).over(w_d))
-        carry_cols = [c for k in range(1, n) for c in (f"_S{k}", f"_C{k}")]
-        anchors = anchors.where(F.col("_next").isNotNull()).select(
-            key, F.col("_next").alias(DAY), *carry_cols
-        )
-        result = join_summary(base, anchors, [key, DAY], "left")
+        anchors = anchors.withColumn("_next", F.lead(BUCKET).over(Window.partitionBy(key).orderBy(BUCKET)))
+        anchors = anchors.where(F.col("_next").isNotNull()).select(key, F.col("_next").alias(BUCKET), *carry_cols)
+        result = base.join(anchors, [key, BUCKET], "left")
         carry_s = F.lit(None)
         carry_c = F.lit(None)
         for i in range(n - 1, 0, -1):
@@ -131,24 +127,23 @@ def moving_mean(df: DataFrame, key: str, ts: str, tie: str, value: str, n: int,
         total_s = F.coalesce(F.col("_s_in"), F.lit(0)) + F.coalesce(carry_s, F.lit(0))
         total_c = F.col("_c_in") + F.coalesce(carry_c, F.lit(0))
         result = result.withColumn("_ts", total_s).withColumn("_tc", total_c).drop(*carry_cols)
-        total_s, total_c = F.col("_ts"), F.col("_tc")
-    mean = F.when(total_c > 0, total_s.cast("double") / total_c)
+    mean = F.when(F.col("_tc") > 0, F.col("_ts").cast("double") / F.col("_tc"))
     return result.withColumn(out, mean).drop("_i", "_cnt", "_s_in", "_c_in", "_ts", "_tc")
 
 
 def running_sum(df: DataFrame, key: str, ts: str, tie: str, value: str, out: str) -> DataFrame:
     """Add ``out``: sum of non-NULL ``value`` over this and all earlier rows of the key.
 
-    NULL while there is no value yet. Inside a day a running window adds up rows; the sum of
-    all earlier days comes from a per-day total table sequenced per key.
+    NULL while there is no value yet. Inside a bucket a running window adds up rows; the sum
+    of all earlier buckets comes from a per-bucket total table sequenced per key.
     """
     v = F.col(value)
-    w_day = Window.partitionBy(key, DAY).orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)
-    inner = df.withColumn("_in", F.sum(v).over(w_day))
-    days = df.groupBy(key, DAY).agg(F.sum(v).alias("_day_sum"))
-    w = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(key, DAY, F.sum("_day_sum").over(w).alias("_before"))
-    joined = join_summary(inner, days, [key, DAY])
+    w_b = Window.partitionBy(key, BUCKET).orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)
+    inner = df.withColumn("_in", F.sum(v).over(w_b))
+    totals = df.groupBy(key, BUCKET).agg(F.sum(v).alias("_bucket_sum"), F.count(F.lit(1)).alias("_rows"))
+    w = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.where(F.col("_rows") > 0).select(key, BUCKET, F.sum("_bucket_sum").over(w).alias("_before"))
+    joined = inner.join(totals, [key, BUCKET])
     total = F.when(
         F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0)))

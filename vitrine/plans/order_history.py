@@ -2,8 +2,9 @@
 
 One customer can hold a tenth of all orders and one state over a quarter, so nothing here
 windows over a whole customer or state. Single-row picks are aggregates of ordered
-structs; sequence measures split each key's history into (key, UTC day) buckets and carry
-values across days through a per-day summary (see ``vitrine.operators.sequences``).
+structs; sequence measures split each key's history into (key, time bucket) partitions and
+carry values across buckets through small per-bucket tables (see
+``vitrine.operators.sequences``).
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY
-from vitrine.operators.dedup import distinct_within
 from vitrine.operators.ranking import pick_per_key
-from vitrine.operators.sequences import DAY, add_day, moving_mean, neighbour_days, running_sum
+from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, running_sum
 from vitrine.plans._common import distinct_orders, not_null, with_total
 from vitrine.sources.tables import load
 
@@ -80,10 +80,9 @@ FROM r WHERE rn = 1
 
 
 def _dated_orders(pedidos: DataFrame, extra: list[str]) -> DataFrame:
-    """Distinct orders with non-NULL customer and time, hash-partitioned by (customer, UTC day)."""
+    """Distinct orders with non-NULL customer and time, in (customer, time bucket) partitions."""
     cols = ["id_pedido", "id_cliente", "data_criacao", *extra]
-    orders = pedidos.select(*cols).where(not_null("id_cliente", "data_criacao"))
-    return distinct_within(add_day(orders, "data_criacao"), ["id_cliente", DAY], ["id_pedido"])
+    return bucketed(pedidos.select(*cols), "id_cliente", "data_criacao")
 
 
 def purchase_gap_table(pedidos: DataFrame) -> DataFrame:
@@ -223,13 +222,12 @@ SELECT id_cliente FROM pedidos WHERE id_cliente IS NOT NULL AND year({_DAY_SQL})
 def cumulative_revenue(pedidos: DataFrame) -> DataFrame:
     """Running revenue per state along (time, order id), one row per order.
 
-    Rows are deduplicated inside a (state, UTC day) partitioning that the running window and
-    the join with earlier days' totals then reuse: one shuffle of the orders in all.
+    Distinct orders are partitioned by (state, time bucket); the running window inside a
+    bucket and the join with earlier buckets' totals both reuse that partitioning, so a
+    state with a third of all orders is spread over many tasks.
     """
     cols = ["id_pedido", "uf", "data_criacao", "valor_unitario", "quantidade"]
-    orders = pedidos.select(*cols).where(not_null("uf", "data_criacao"))
-    orders = distinct_within(add_day(orders, "data_criacao"), ["uf", DAY], ["id_pedido"])
-    orders = with_total(orders, "valor_pedido")
+    orders = with_total(bucketed(pedidos.select(*cols), "uf", "data_criacao"), "valor_pedido")
     out = running_sum(orders, "uf", "data_criacao", "id_pedido", "valor_pedido", "receita_acumulada_uf")
     return out.select("uf", "id_pedido", "data_criacao", "valor_pedido", "receita_acumulada_uf")
 

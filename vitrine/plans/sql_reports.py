@@ -69,27 +69,29 @@ FROM o GROUP BY CUBE (uf, year({_DUCK_DAY}))
 
 # Per customer: rank by value (NULL last, sharing one rank) and the previous order's value.
 # A customer may hold a tenth of all orders, so neither measure windows over a whole
-# customer's orders. Orders are de-duplicated inside a (customer, UTC day) partitioning
-# that every branch below shares, so the table is shuffled once:
-# - the previous value is a lag inside (customer, day); each day's first order takes the
-#   previous day's last value from a per-customer window over the days' first and last
-#   orders only (at most two per customer and day), stitched back with a union;
+# customer's orders. Distinct orders (copies collapse before any shuffle) are partitioned by
+# (customer, UTC minute), a partitioning every branch below shares, so the table is
+# shuffled once more after de-duplication:
+# - the previous value is a lag inside (customer, minute); each minute's first order takes
+#   the previous minute's last value from a per-customer window over the minutes' first and
+#   last orders only (at most two per customer and minute), stitched back with a union;
 # - the rank is 1 + the number of the customer's orders with a greater value, read from a
 #   running count over a histogram of distinct values (NULL sorts last, so NULL totals get
 #   1 + the number of non-NULL totals).
 ORDER_RANK_AND_CHANGE_SPARK = f"""
-WITH dated AS (
-  SELECT /*+ REPARTITION(id_cliente, dia) */
-         id_pedido, id_cliente, data_criacao, {_TOTAL} AS valor_total, {UTC_DAY} AS dia
-  FROM pedidos
-  WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL AND {UTC_DAY} IS NOT NULL
+WITH distinct_orders AS (
+  SELECT DISTINCT id_pedido, id_cliente, data_criacao, {_TOTAL} AS valor_total
+  FROM pedidos WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL
+),
+orders AS (
+  SELECT /*+ REPARTITION(id_cliente, faixa) */ *, floor(unix_micros(data_criacao) / 60000000) AS faixa
+  FROM distinct_orders
 ),
-orders AS (SELECT DISTINCT * FROM dated),
 positioned AS (
   SELECT *,
-         row_number() OVER (PARTITION BY id_cliente, dia ORDER BY data_criacao, id_pedido) AS pos,
-         count(*) OVER (PARTITION BY id_cliente, dia) AS cnt,
-         lag(valor_total) OVER (PARTITION BY id_cliente, dia ORDER BY data_criacao, id_pedido) AS lag_in_day
+         row_number() OVER (PARTITION BY id_cliente, faixa ORDER BY data_criacao, id_pedido) AS pos,
+         count(*) OVER (PARTITION BY id_cliente, faixa) AS cnt,
+         lag(valor_total) OVER (PARTITION BY id_cliente, faixa ORDER BY data_criacao, id_pedido) AS lag_in_day
   FROM orders
 ),
 edges AS (
