@@ -67,7 +67,3 @@ def rows_match(actual, expected, rel=1e-6):
         if not _close(x, y, rel):
             return False, f"row {i} differs:\n  spark {x}\n  duck  {y}"
     return True, "ok"
-
-
-def float_cols_to_float(rows):
-    return rows
