@@ -1,0 +1,55 @@
+"""Join helpers: salted per-key joins against plain joins with a hot key, size-checked
+broadcasts and strategy hints."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from tests.compare import rows_match
+from vitrine.operators.joins import bounded_broadcast, join_with_strategy, spread_key_join
+
+
+def _rows(spark):
+    # Key 7 holds most rows; key 9 has no lookup row; key NULL never matches.
+    ids = spark.range(0, 3000).select(
+        F.col("id").cast("string").alias("rid"),
+        F.when(F.col("id") % 10 < 7, F.lit(7)).when(F.col("id") % 10 == 9, F.lit(9)).otherwise(F.col("id") % 5).alias("k"),
+        (F.col("id") % 13).cast("decimal(12,2)").alias("v"),
+    )
+    return ids.union(spark.createDataFrame([("x", None, Decimal(1))], "rid string, k bigint, v decimal(12,2)"))
+
+
+def test_spread_key_join_equals_plain_join(spark):
+    rows = _rows(spark)
+    lookup = spark.createDataFrame([(k, f"name-{k}") for k in (0, 1, 2, 3, 4, 7)], "k bigint, name string")
+    got = spread_key_join(rows, "k", "rid", sums={"total": F.col("v")}, lookup=lookup, salts=16)
+    totals = rows.groupBy("k").agg(F.sum("v").alias("total"))
+    want = rows.join(totals, "k").join(lookup, "k")
+    cols = ["rid", "k", "v", "total", "name"]
+    ok, msg = rows_match(got.select(*cols).collect(), want.select(*cols).collect())
+    assert ok, msg
+
+
+def test_spread_key_join_without_lookup(spark):
+    rows = _rows(spark).where(F.col("k").isNotNull())
+    got = spread_key_join(rows, "k", "rid", sums={"n": F.lit(1)}, salts=8)
+    counts = {r.k: r.n for r in got.select("k", "n").distinct().collect()}
+    assert counts[7] == 2100 and counts[9] == 300 and sum(counts.values()) == 3000
+
+
+def test_bounded_broadcast_checks_size(spark):
+    small = spark.range(10)
+    big = spark.range(1000)
+    hinted = bounded_broadcast(small, 100)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert bounded_broadcast(big, 100) is big
+
+
+def test_join_strategy_hints(spark):
+    left, right = spark.range(100), spark.range(50)
+    plan = join_with_strategy(left, right, "id", strategy="shuffle_hash")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    plan = join_with_strategy(left, right, "id", strategy="merge")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan

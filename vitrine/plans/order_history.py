@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY
+from vitrine.operators.joins import spread_key_join
 from vitrine.operators.ranking import pick_per_key
 from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, running_sum
 from vitrine.plans._common import distinct_orders, not_null, with_total
@@ -169,13 +170,13 @@ FROM v
 def order_shares(pedidos: DataFrame) -> DataFrame:
     """Each order with its customer's total spend and the order's share of it.
 
-    Customer totals come from a partial aggregate and are joined back; adaptive execution
-    splits the partitions of a customer with an outsized number of orders.
+    Customer totals come from a partial aggregate and are joined back on (customer, salt),
+    so a customer with an outsized number of orders is spread over many tasks.
     """
     orders = with_total(distinct_orders(pedidos, ["id_cliente", "valor_unitario", "quantidade"]), "valor_total")
     orders = orders.where(F.col("id_cliente").isNotNull())
-    totals = orders.groupBy("id_cliente").agg(F.sum("valor_total").cast(MONEY).alias("total_cliente"))
-    joined = orders.join(totals, "id_cliente")
+    joined = spread_key_join(orders, "id_cliente", "id_pedido", sums={"_total": F.col("valor_total")})
+    joined = joined.withColumn("total_cliente", F.col("_total").cast(MONEY))
     share = F.when(
         F.col("total_cliente") != 0, F.col("valor_total").cast("double") / F.col("total_cliente").cast("double")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY
 from vitrine.operators.dedup import distinct_by_key, distinct_within
+from vitrine.operators.joins import spread_key_join
 from vitrine.plans._common import distinct_customers, distinct_orders, with_total
 from vitrine.sources.tables import load
 
@@ -149,9 +150,9 @@ CONFIRMED = "Venda Confirmada"
 def status_report(clientes: DataFrame, pedidos: DataFrame, pagamentos: DataFrame) -> DataFrame:
     """Each order labelled confirmed, fraud, pending or declined, with the customer's confirmed spend.
 
-    Payments reduce to one row per order first. The customer's confirmed spend is an
-    aggregate joined back on the customer id (adaptive execution splits an outsized
-    customer), not a window over each customer's orders.
+    Payments reduce to one row per order first. Customer attributes and the customer's
+    confirmed spend (an aggregate, not a window over each customer's orders) are joined on
+    (customer, salt), so a customer with an outsized number of orders is spread over tasks.
     """
     orders = with_total(distinct_orders(pedidos, ["id_cliente", "produto", "valor_unitario", "quantidade"]), "valor_total")
     pays = paid_per_order(pagamentos).select("id_pedido", "_any_ok", "_any_fraud", "_has_payment")
@@ -162,14 +163,11 @@ def status_report(clientes: DataFrame, pedidos: DataFrame, pagamentos: DataFrame
         .otherwise("Pagamento Recusado")
     )
     labelled = orders.join(pays, "id_pedido", "left").withColumn("status_final", status)
-    people = distinct_customers(clientes, ["nome", "uf"])
-    labelled = labelled.join(people, labelled["id_cliente"] == people["id"])
-    spend = labelled.groupBy("id_cliente").agg(
-        F.coalesce(F.sum(F.when(F.col("status_final") == CONFIRMED, F.col("valor_total"))), F.lit(0))
-        .cast(MONEY)
-        .alias("total_gasto_cliente")
-    )
-    return labelled.join(spend, "id_cliente").select(
+    people = distinct_customers(clientes, ["nome", "uf"]).withColumnRenamed("id", "id_cliente")
+    confirmed = F.when(F.col("status_final") == CONFIRMED, F.col("valor_total"))
+    joined = spread_key_join(labelled, "id_cliente", "id_pedido", sums={"_spend": confirmed}, lookup=people)
+    joined = joined.withColumn("total_gasto_cliente", F.coalesce(F.col("_spend"), F.lit(0)).cast(MONEY))
+    return joined.select(
         "id_pedido", "nome", "uf", "produto", "status_final", "total_gasto_cliente"
     )
 
