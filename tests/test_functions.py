@@ -6,7 +6,6 @@ import datetime as dt
 import hashlib
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from vitrine.functions.dates import age_completed_years, age_days_method, month_text, parse_iso_date, utc_date
 from vitrine.functions.money import line_total, parse_br_amount
