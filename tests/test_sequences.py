@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_match
-from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, previous_value, rank_desc, running_sum
+from vitrine.operators.sequences import DAY, bucketed, range_bucketed, moving_mean, neighbour_days, previous_value, rank_desc, running_sum
 
 UTC = dt.timezone.utc
 
@@ -30,10 +30,12 @@ def _rows(seed: int):
     return rows
 
 
-@pytest.fixture(scope="module", params=[(1, 60), (2, 60), (3, 86400), (4, 1)])
+@pytest.fixture(scope="module", params=[(1, 60), (2, 60), (3, 86400), (4, 1), (5, "range")])
 def orders(spark, request):
     seed, width = request.param
     df = spark.createDataFrame(_rows(seed), "k bigint, id string, ts timestamp, v decimal(12,2)")
+    if width == "range":
+        return range_bucketed(df, "k", "ts", "id", partitions=7)
     return bucketed(df, "k", "ts", width)
 
 

@@ -41,6 +41,22 @@ def bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int = BUCKET_SECO
     return rows.repartition(key, BUCKET)
 
 
+def range_bucketed(df: DataFrame, key: str, ts: str, tie: str, partitions: int | None = None) -> DataFrame:
+    """Like :func:`bucketed`, but buckets are ranges of the total order (key, ts, tie).
+
+    The distinct rows are range-partitioned on (key, ts, tie) into ``partitions`` ranges
+    (default: the session's shuffle partitions) and each row's range number becomes its
+    bucket. Range boundaries are sampled from the data, so even a burst of one key inside
+    one second is split over tasks. Buckets of a key follow its row order, as the operators
+    require. This costs one shuffle more than time buckets.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
+    rows = rows.withColumn(DAY, utc_date(ts)).where(F.col(DAY).isNotNull())
+    ranged = rows.repartitionByRange(n, key, ts, tie).withColumn(BUCKET, F.spark_partition_id().cast("long"))
+    return ranged.repartition(key, BUCKET)
+
+
 def _positions(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
     """Add ``_i`` (1-based position of the row in its key and bucket) and ``_cnt`` (rows in it)."""
     w = Window.partitionBy(key, BUCKET).orderBy(ts, tie)

@@ -16,7 +16,7 @@ from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY
 from vitrine.operators.joins import spread_key_join
 from vitrine.operators.ranking import pick_per_key
-from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, running_sum
+from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, range_bucketed, running_sum
 from vitrine.plans._common import distinct_orders, not_null, with_total
 from vitrine.sources.tables import load
 
@@ -80,15 +80,26 @@ FROM r WHERE rn = 1
 """
 
 
-def _dated_orders(pedidos: DataFrame, extra: list[str]) -> DataFrame:
-    """Distinct orders with non-NULL customer and time, in (customer, time bucket) partitions."""
+def _buckets(df: DataFrame, key: str, bucketing: str) -> DataFrame:
+    """Distinct rows in (key, bucket) partitions: ``time`` buckets (one per UTC minute) or
+    ``range`` buckets (ranges of the order (key, time, id); one shuffle more, but no burst of
+    one key can fill a task)."""
+    if bucketing == "time":
+        return bucketed(df, key, "data_criacao")
+    if bucketing == "range":
+        return range_bucketed(df, key, "data_criacao", "id_pedido")
+    raise ValueError("bucketing must be 'time' or 'range'")
+
+
+def _dated_orders(pedidos: DataFrame, extra: list[str], bucketing: str = "time") -> DataFrame:
+    """Distinct orders with non-NULL customer and time, in (customer, bucket) partitions."""
     cols = ["id_pedido", "id_cliente", "data_criacao", *extra]
-    return bucketed(pedidos.select(*cols), "id_cliente", "data_criacao")
+    return _buckets(pedidos.select(*cols), "id_cliente", bucketing)
 
 
-def purchase_gap_table(pedidos: DataFrame) -> DataFrame:
+def purchase_gap_table(pedidos: DataFrame, bucketing: str = "time") -> DataFrame:
     """Per order: previous and next order dates of the customer, the days between, churn flag."""
-    orders = neighbour_days(_dated_orders(pedidos, []), "id_cliente", "data_criacao", "id_pedido")
+    orders = neighbour_days(_dated_orders(pedidos, [], bucketing), "id_cliente", "data_criacao", "id_pedido")
     return orders.select(
         "id_cliente",
         "id_pedido",
@@ -146,9 +157,9 @@ SELECT id_cliente, count(*) AS pedidos, CAST(avg(gap) AS DOUBLE) AS intervalo_me
 """
 
 
-def moving_average_table(pedidos: DataFrame, n: int = 3) -> DataFrame:
+def moving_average_table(pedidos: DataFrame, n: int = 3, bucketing: str = "time") -> DataFrame:
     """Per order: mean non-NULL order value over it and the customer's ``n - 1`` previous orders."""
-    orders = with_total(_dated_orders(pedidos, ["valor_unitario", "quantidade"]), "valor_total")
+    orders = with_total(_dated_orders(pedidos, ["valor_unitario", "quantidade"], bucketing), "valor_total")
     out = moving_mean(orders, "id_cliente", "data_criacao", "id_pedido", "valor_total", n, "media_movel")
     return out.select("id_cliente", "id_pedido", "data_criacao", "valor_total", "media_movel")
 
@@ -220,7 +231,7 @@ SELECT id_cliente FROM pedidos WHERE id_cliente IS NOT NULL AND year({_DAY_SQL})
 """
 
 
-def cumulative_revenue(pedidos: DataFrame) -> DataFrame:
+def cumulative_revenue(pedidos: DataFrame, bucketing: str = "time") -> DataFrame:
     """Running revenue per state along (time, order id), one row per order.
 
     Distinct orders are partitioned by (state, time bucket); the running window inside a
@@ -228,7 +239,7 @@ def cumulative_revenue(pedidos: DataFrame) -> DataFrame:
     state with a third of all orders is spread over many tasks.
     """
     cols = ["id_pedido", "uf", "data_criacao", "valor_unitario", "quantidade"]
-    orders = with_total(bucketed(pedidos.select(*cols), "uf", "data_criacao"), "valor_pedido")
+    orders = with_total(_buckets(pedidos.select(*cols), "uf", bucketing), "valor_pedido")
     out = running_sum(orders, "uf", "data_criacao", "id_pedido", "valor_pedido", "receita_acumulada_uf")
     return out.select("uf", "id_pedido", "data_criacao", "valor_pedido", "receita_acumulada_uf")
 
