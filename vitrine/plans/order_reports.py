@@ -359,11 +359,10 @@ def orders_fixed_sample(pedidos: DataFrame, n: int = 1000, seed: int = 42) -> Da
     u = key_uniform("id_pedido", seed)
     estimate = pedidos.agg(F.approx_count_distinct("id_pedido").alias("n")).first()["n"] or 0
     p = 1.0 if estimate <= n else min(1.0, 2.0 * (n + 4.0 * math.sqrt(n) + 10.0) / estimate)
-    while True:
-        candidates = distinct_orders(pedidos.withColumn("_u", u).where(F.col("_u") < F.lit(p)), [*ORDER_COLUMNS, "_u"])
-        if p >= 1.0 or candidates.count() >= n:
-            break
+    # Size checks read only the id column; the final pass reads full rows under the threshold.
+    while p < 1.0 and pedidos.select("id_pedido").where(u < F.lit(p)).distinct().count() < n:
         p = min(1.0, 2.0 * p)
+    candidates = distinct_orders(pedidos.withColumn("_u", u).where(F.col("_u") < F.lit(p)), [*ORDER_COLUMNS, "_u"])
     return candidates.orderBy("_u", "id_pedido").limit(n).select(*ORDER_COLUMNS)
 
 
