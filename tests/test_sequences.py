@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_match
-from vitrine.operators.sequences import DAY, bucketed, range_bucketed, moving_mean, neighbour_days, previous_value, rank_desc, running_sum
+from vitrine.operators.sequences import DAY, bucketed, largest_key_rows, range_bucketed, whole_key, moving_mean, neighbour_days, previous_value, rank_desc, running_sum
 
 UTC = dt.timezone.utc
 
@@ -30,12 +30,14 @@ def _rows(seed: int):
     return rows
 
 
-@pytest.fixture(scope="module", params=[(1, 60), (2, 60), (3, 86400), (4, 1), (5, "range")])
+@pytest.fixture(scope="module", params=[(1, 60), (2, 60), (3, 86400), (4, 1), (5, "range"), (6, "whole")])
 def orders(spark, request):
     seed, width = request.param
     df = spark.createDataFrame(_rows(seed), "k bigint, id string, ts timestamp, v decimal(12,2)")
     if width == "range":
         return range_bucketed(df, "k", "ts", "id", partitions=7)
+    if width == "whole":
+        return whole_key(df, "k", "ts")
     return bucketed(df, "k", "ts", width)
 
 
@@ -78,3 +80,9 @@ def test_rank_desc(orders):
     want = orders.select("id", F.rank().over(w).alias("r"))
     got = rank_desc(orders, "k", "v", "r").select("id", "r")
     _check(got, want)
+
+
+def test_largest_key_rows(spark):
+    df = spark.createDataFrame(_rows(1), "k bigint, id string, ts timestamp, v decimal(12,2)")
+    want = max(r["count"] for r in df.where("k is not null").groupBy("k").count().collect())
+    assert largest_key_rows(df, "k") == want

@@ -16,7 +16,17 @@ from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY
 from vitrine.operators.joins import spread_key_join
 from vitrine.operators.ranking import pick_per_key
-from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, range_bucketed, running_sum
+from vitrine.operators.sequences import (
+    DAY,
+    PLAIN_WINDOW_MAX_ROWS,
+    bucketed,
+    largest_key_rows,
+    moving_mean,
+    neighbour_days,
+    range_bucketed,
+    running_sum,
+    whole_key,
+)
 from vitrine.plans._common import distinct_orders, not_null, with_total
 from vitrine.sources.tables import load
 
@@ -81,23 +91,31 @@ FROM r WHERE rn = 1
 
 
 def _buckets(df: DataFrame, key: str, bucketing: str) -> DataFrame:
-    """Distinct rows in (key, bucket) partitions: ``time`` buckets (one per UTC minute) or
-    ``range`` buckets (ranges of the order (key, time, id); one shuffle more, but no burst of
-    one key can fill a task)."""
+    """Distinct rows in (key, bucket) partitions.
+
+    ``time``: one bucket per UTC minute. ``range``: ranges of the order (key, time, id), one
+    shuffle more, but no burst of one key can fill a task. ``auto`` (the default): first
+    count the rows of the largest key (one partial aggregate); when it is at most
+    ``PLAIN_WINDOW_MAX_ROWS`` every key is one bucket, which makes the operators plain
+    per-key windows, else time buckets.
+    """
+    if bucketing == "auto":
+        small = largest_key_rows(df, key) <= PLAIN_WINDOW_MAX_ROWS
+        return whole_key(df, key, "data_criacao") if small else bucketed(df, key, "data_criacao")
     if bucketing == "time":
         return bucketed(df, key, "data_criacao")
     if bucketing == "range":
         return range_bucketed(df, key, "data_criacao", "id_pedido")
-    raise ValueError("bucketing must be 'time' or 'range'")
+    raise ValueError("bucketing must be 'auto', 'time' or 'range'")
 
 
-def _dated_orders(pedidos: DataFrame, extra: list[str], bucketing: str = "time") -> DataFrame:
+def _dated_orders(pedidos: DataFrame, extra: list[str], bucketing: str = "auto") -> DataFrame:
     """Distinct orders with non-NULL customer and time, in (customer, bucket) partitions."""
     cols = ["id_pedido", "id_cliente", "data_criacao", *extra]
     return _buckets(pedidos.select(*cols), "id_cliente", bucketing)
 
 
-def purchase_gap_table(pedidos: DataFrame, bucketing: str = "time") -> DataFrame:
+def purchase_gap_table(pedidos: DataFrame, bucketing: str = "auto") -> DataFrame:
     """Per order: previous and next order dates of the customer, the days between, churn flag."""
     orders = neighbour_days(_dated_orders(pedidos, [], bucketing), "id_cliente", "data_criacao", "id_pedido")
     return orders.select(
@@ -157,7 +175,7 @@ SELECT id_cliente, count(*) AS pedidos, CAST(avg(gap) AS DOUBLE) AS intervalo_me
 """
 
 
-def moving_average_table(pedidos: DataFrame, n: int = 3, bucketing: str = "time") -> DataFrame:
+def moving_average_table(pedidos: DataFrame, n: int = 3, bucketing: str = "auto") -> DataFrame:
     """Per order: mean non-NULL order value over it and the customer's ``n - 1`` previous orders."""
     orders = with_total(_dated_orders(pedidos, ["valor_unitario", "quantidade"], bucketing), "valor_total")
     out = moving_mean(orders, "id_cliente", "data_criacao", "id_pedido", "valor_total", n, "media_movel")
@@ -231,7 +249,7 @@ SELECT id_cliente FROM pedidos WHERE id_cliente IS NOT NULL AND year({_DAY_SQL})
 """
 
 
-def cumulative_revenue(pedidos: DataFrame, bucketing: str = "time") -> DataFrame:
+def cumulative_revenue(pedidos: DataFrame, bucketing: str = "auto") -> DataFrame:
     """Running revenue per state along (time, order id), one row per order.
 
     Distinct orders are partitioned by (state, time bucket); the running window inside a
