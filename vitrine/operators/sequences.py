@@ -180,27 +180,3 @@ def rank_desc(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     )
     cond = (F.col(key) == F.col("_rk")) & F.col(value).eqNullSafe(F.col("_rv"))
     return df.join(ranks, cond).withColumn(out, F.col("_r").cast("int")).drop("_rk", "_rv", "_r")
-
-
-# Largest number of rows of one key that a plain per-key window may put in one task.
-PLAIN_WINDOW_MAX_ROWS = 5_000_000
-
-
-def largest_key_rows(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent non-NULL key (one partial aggregate; one number to the driver)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.max("_n")).first()[0] or 0
-
-
-def whole_key(df: DataFrame, key: str, ts: str) -> DataFrame:
-    """Distinct rows with ``_day``, every key in one bucket (``_bucket`` = 0), partitioned by key.
-
-    The optimizer folds the constant bucket away, so windows and joins on (key, bucket) use
-    the key partitioning as it is.
-
-    Only for tables whose largest key is known to fit one task (see :func:`largest_key_rows`);
-    the bucketed operators then reduce to plain per-key windows.
-    """
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
-    rows = rows.withColumn(DAY, utc_date(ts)).where(F.col(DAY).isNotNull()).withColumn(BUCKET, F.lit(0).cast("long"))
-    return rows.repartition(key)
