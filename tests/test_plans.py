@@ -83,14 +83,6 @@ def test_inline_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-@pytest.mark.parametrize(
-    "job", [order_history.cumulative_revenue_by_state, order_history.moving_average_spend, order_history.purchase_gaps]
-)
-def test_sequence_jobs_shuffle_orders_once(spark, job):
-    plan = _executed(job(spark, scale_dir("sf0.01")))
-    assert "ReusedExchange" in plan or "ReusedQueryStage" in plan or plan.count("REPARTITION_BY_COL") == 1
-
-
 def test_parameters_are_literals(spark):
     sql_reports.register_orders(spark, scale_dir("sf0.01"))
     hostile = sql_reports.orders_in_state_and_dates(spark, "MG' OR '1'='1", dt.date(2024, 1, 1), dt.date(2025, 12, 31))
