@@ -12,6 +12,7 @@ from vitrine.functions.money import line_total, parse_br_amount
 from vitrine.functions.privacy import decrypt_token, encrypt_token, sha256_hex
 from vitrine.functions.text import first_token, last_token
 from vitrine.functions.validation import cpf_malformed, email_malformed
+from vitrine.session import run_dir, shared_dir
 
 UTC = dt.timezone.utc
 
@@ -120,3 +121,10 @@ def test_encryption_round_trip(spark):
     assert tokens[0] != tokens[4], "equal values should give different tokens"
     bad = spark.createDataFrame([("not base64 !",), ("AAAA",)], "t string")
     assert [r.b for r in bad.select(decrypt_token("t", key).alias("b")).collect()] == [None, None]
+
+
+def test_shared_dir_is_the_checkpoint_folder(spark):
+    base = shared_dir(spark)
+    assert spark.sparkContext.getCheckpointDir() is not None
+    assert run_dir(spark, "job").startswith(base + "/job-")
+    assert run_dir(spark, "job") != run_dir(spark, "job")

@@ -1,9 +1,9 @@
 """Session helpers: where jobs put intermediate and output files, and recommended settings.
 
 Jobs that cut lineage or write scratch tables use the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when the session has none (a local run or a test) is a
-private folder created and registered, so that cluster runs never write to a
-machine-local temporary folder.
+``spark.checkpoint.dir``. Only a local session without one (a laptop run or a test) gets a
+private folder, created and registered; on a cluster the setting is required, so runs never
+write to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -32,11 +32,18 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a private one only when none is set."""
+    """The session's checkpoint folder.
+
+    Only a local session (master ``local``) without one gets a private temporary folder;
+    on a cluster a missing setting is an error, since executors cannot share a folder on
+    one machine.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="vitrine-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
