@@ -265,3 +265,27 @@ WITH d AS (
 SELECT forma_pagamento, count(*) AS pagamentos, avg(dias) AS dias_medio, min(dias) AS dias_min, max(dias) AS dias_max
 FROM d GROUP BY forma_pagamento
 """
+
+
+def fraud_score_bands(pagamentos: DataFrame) -> DataFrame:
+    """Distinct payments per method and fraud-score tenth (0 for [0, 0.1) ... 9 for [0.9, 1]),
+    with how many the check flagged as fraud. A NULL score (or fraud check) is its own band."""
+    pays = distinct_payments(pagamentos)
+    score = F.col("avaliacao_fraude.score")
+    band = F.when(score.isNotNull(), F.least(F.floor(score * 10), F.lit(9)).cast("int"))
+    return pays.groupBy("forma_pagamento", band.alias("faixa_score")).agg(
+        F.count(F.lit(1)).alias("pagamentos"),
+        F.count(F.when(F.col("avaliacao_fraude.fraude"), F.lit(1))).alias("fraudes"),
+    )
+
+
+def fraud_score_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return fraud_score_bands(load(spark, base, "pagamentos"))
+
+
+FRAUD_SCORE_HISTOGRAM_SQL = f"""
+SELECT forma_pagamento,
+       CASE WHEN avaliacao_fraude.score IS NOT NULL THEN CAST(least(floor(avaliacao_fraude.score * 10), 9) AS INTEGER) END AS faixa_score,
+       count(*) AS pagamentos, count(*) FILTER (WHERE avaliacao_fraude.fraude) AS fraudes
+FROM {_PAYMENTS_SQL} GROUP BY ALL
+"""

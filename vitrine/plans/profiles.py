@@ -95,3 +95,35 @@ SELECT ativo, count(valor) AS holders, sum(valor) AS total,
        CASE WHEN count(valor) > 0 THEN sum(valor) / count(valor) END AS media
 FROM e GROUP BY ativo
 """
+
+
+def normalised_name(name):
+    """Lower case with spaces and tabs trimmed and runs of them collapsed to one space."""
+    return F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
+
+
+def name_mismatches(clientes: DataFrame, perfis: DataFrame) -> DataFrame:
+    """Customers whose profile name differs from their register name, flagging whether the
+    two agree once case and spacing are normalised (a cosmetic difference) or not."""
+    people = distinct_by_key(clientes, ["id"], ["nome"]).withColumnRenamed("nome", "nome_cliente")
+    profiles = distinct_by_key(perfis, ["id"], ["nome"]).withColumnRenamed("nome", "nome_perfil")
+    both = people.join(profiles, "id").where(
+        F.col("nome_cliente").isNotNull() & F.col("nome_perfil").isNotNull() & (F.col("nome_cliente") != F.col("nome_perfil"))
+    )
+    same = normalised_name(F.col("nome_cliente")) == normalised_name(F.col("nome_perfil"))
+    return both.select("id", "nome_cliente", "nome_perfil", same.alias("mesmo_nome_normalizado"))
+
+
+def profile_register_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    return name_mismatches(load(spark, base, "clientes"), load(spark, base, "perfis"))
+
+
+PROFILE_REGISTER_MISMATCH_SQL = """
+WITH c AS (SELECT DISTINCT id, nome AS nome_cliente FROM clientes),
+p AS (SELECT DISTINCT id, nome AS nome_perfil FROM perfis)
+SELECT c.id, nome_cliente, nome_perfil,
+       lower(trim(regexp_replace(nome_cliente, '\\s+', ' ', 'g'))) = lower(trim(regexp_replace(nome_perfil, '\\s+', ' ', 'g')))
+         AS mesmo_nome_normalizado
+FROM c JOIN p ON c.id = p.id
+WHERE nome_cliente IS NOT NULL AND nome_perfil IS NOT NULL AND nome_cliente <> nome_perfil
+"""
