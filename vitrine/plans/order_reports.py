@@ -195,7 +195,8 @@ def states_beating_benchmark(pedidos: DataFrame) -> DataFrame:
     """States whose mean order value exceeds the unweighted mean of all state means.
 
     The comparison uses the unrounded values; outputs are rounded half up to cents after.
-    The benchmark is a one-row aggregate, broadcast to the per-state rows.
+    The benchmark is a one-row aggregate attached to the per-state rows by a cross join with
+    that single broadcast row (linear; a scalar subquery would read the orders again).
     """
     orders = with_total(distinct_orders(pedidos, ["uf", "valor_unitario", "quantidade"]))
     orders = orders.where(F.col("uf").isNotNull())
