@@ -14,6 +14,7 @@ from tests.conftest import scale_dir
 from vitrine.plans import order_exports
 from vitrine.plans._common import ORDER_COLUMNS, distinct_orders
 from vitrine.sources import schemas
+from vitrine.sources.files import write_text_lines
 from vitrine.sources.sinks import KeyedFileConnection, keyed_file_target, read_keyed_file_target
 from vitrine.sources.tables import load
 from vitrine.streaming import fraud_alerts, orders as order_streams, payment_merge
@@ -141,3 +142,9 @@ def test_streaming_fraud_alerts_once(spark, tmp_path):
         fraud_alerts.start_fraud_alerts(spark, inbox, orders, sink, cp).awaitTermination()
     got = sorted((r.id_pedido, r.id_cliente, r.uf) for r in spark.read.parquet(sink).collect())
     assert got == [("o1", 7, "SP"), ("zz", None, None)]
+
+
+def test_text_lines_join_fields_and_blank_nulls(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1, None), (None, None, "z")], "x string, y int, w string")
+    write_text_lines(df, str(tmp_path / "t"), ";")
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "t")).collect()) == [";;z", "a;1;"]
