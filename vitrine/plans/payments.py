@@ -289,3 +289,32 @@ SELECT forma_pagamento,
        count(*) AS pagamentos, count(*) FILTER (WHERE avaliacao_fraude.fraude) AS fraudes
 FROM {_PAYMENTS_SQL} GROUP BY ALL
 """
+
+
+def instalments(pagamentos: DataFrame) -> DataFrame:
+    """Orders paid in two or more distinct payment events: how many, the first and last
+    processing times, and the mean days between consecutive instalments (UTC dates).
+
+    The mean of consecutive gaps telescopes to (last date - first date) / (instalments - 1),
+    so one partial aggregate per order does it, with no window over an order's payments.
+    """
+    pays = distinct_payments(pagamentos, ["id_pedido", "data_processamento"])
+    per_order = pays.groupBy("id_pedido").agg(
+        F.count(F.lit(1)).alias("parcelas"),
+        F.min("data_processamento").alias("primeira"),
+        F.max("data_processamento").alias("ultima"),
+    ).where(F.col("parcelas") >= 2)
+    gap = F.datediff(utc_date("ultima"), utc_date("primeira")) / (F.col("parcelas") - 1)
+    return per_order.select("id_pedido", "parcelas", "primeira", "ultima", gap.cast("double").alias("dias_entre_parcelas"))
+
+
+def instalment_schedule(spark: SparkSession, base: str) -> DataFrame:
+    return instalments(load(spark, base, "pagamentos"))
+
+
+INSTALMENT_SCHEDULE_SQL = f"""
+SELECT id_pedido, count(*) AS parcelas, min(data_processamento) AS primeira, max(data_processamento) AS ultima,
+       CAST(CAST(timezone('UTC', max(data_processamento)) AS DATE) - CAST(timezone('UTC', min(data_processamento)) AS DATE) AS DOUBLE)
+         / (count(*) - 1) AS dias_entre_parcelas
+FROM {_PAYMENTS_SQL} GROUP BY id_pedido HAVING count(*) >= 2
+"""
