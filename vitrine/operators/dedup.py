@@ -27,7 +27,8 @@ def _has_map(t: DataType) -> bool:
     return False
 
 
-def _groupable(df: DataFrame) -> bool:
+def groupable(df: DataFrame) -> bool:
+    """Whether Spark can group on every column of ``df`` (no map inside any column)."""
     return not any(_has_map(f.dataType) for f in df.schema.fields)
 
 
@@ -35,7 +36,7 @@ def distinct_by_key(df: DataFrame, key: Sequence[str], columns: Sequence[str] |
     """One row per ``key`` (rows sharing the key are copies), keeping ``key`` and ``columns``."""
     if columns is not None:
         df = df.select(*dict.fromkeys([*key, *columns]))
-    return df.distinct() if _groupable(df) else df.dropDuplicates(list(key))
+    return df.distinct() if groupable(df) else df.dropDuplicates(list(key))
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
