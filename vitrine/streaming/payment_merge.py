@@ -16,18 +16,14 @@ from vitrine.functions.money import MONEY
 
 EVENT_KEY = ["id_pedido", "data_processamento"]
 EVENT_COLUMNS = ["id_pedido", "data_processamento", "valor_pagamento", "status", "fraude"]
-# The event table is partitioned by a hash bucket of the order id, so a merge reads back
-# only the buckets its batch touches.
-BUCKETS = 256
 
 
-def _events(batch: DataFrame, buckets: int) -> DataFrame:
+def _events(batch: DataFrame) -> DataFrame:
     cols = batch.columns
     fraud = F.col("avaliacao_fraude.fraude") if "avaliacao_fraude" in cols else F.col("fraude")
-    events = batch.select(
+    return batch.select(
         "id_pedido", "data_processamento", "valor_pagamento", "status", fraud.alias("fraude")
     ).distinct()
-    return events.withColumn("bucket", F.pmod(F.xxhash64("id_pedido"), F.lit(buckets)).cast("int"))
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -37,24 +33,18 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def merge_payment_batch(spark: SparkSession, batch: DataFrame, events_path: str, buckets: int = BUCKETS) -> None:
+def merge_payment_batch(spark: SparkSession, batch: DataFrame, events_path: str) -> None:
     """Merge one batch of payment events into the event table at ``events_path``.
 
     Only events whose key is not yet in the table are appended (a left anti join on the
-    key), so applying a batch twice, or batches in any order, leaves the same set of events.
-    The table is partitioned by ``bucket``; the anti join reads only the buckets present in
-    the batch (at most ``buckets`` values, collected to prune the read).
+    key, which reads only the key columns of the table), so applying a batch twice, or
+    batches in any order, leaves the same set of events.
     """
-    events = _events(batch, buckets).persist()
-    try:
-        new = events
-        if _table_exists(spark, events_path):
-            touched = [r.bucket for r in events.select("bucket").distinct().collect()]
-            known = spark.read.parquet(events_path).where(F.col("bucket").isin(touched)).select("bucket", *EVENT_KEY)
-            new = events.join(known, ["bucket", *EVENT_KEY], "left_anti")
-        new.write.mode("append").partitionBy("bucket").parquet(events_path)
-    finally:
-        events.unpersist()
+    new = _events(batch)
+    if _table_exists(spark, events_path):
+        known = spark.read.parquet(events_path).select(*EVENT_KEY)
+        new = new.join(known, EVENT_KEY, "left_anti")
+    new.write.mode("append").parquet(events_path)
 
 
 def order_payment_summary(events: DataFrame) -> DataFrame:
@@ -73,4 +63,4 @@ def order_payment_summary(events: DataFrame) -> DataFrame:
 
 def payment_table(spark: SparkSession, events_path: str) -> DataFrame:
     """The per-order summary over the merged events."""
-    return order_payment_summary(spark.read.parquet(events_path).drop("bucket"))
+    return order_payment_summary(spark.read.parquet(events_path))
