@@ -19,6 +19,7 @@ from vitrine.plans import (
     order_reports,
     order_stats,
     payments,
+    quality,
     sql_reports,
 )
 from vitrine.sources.tables import load
@@ -136,6 +137,7 @@ SHARED_INPUT = [
     sql_reports.order_rank_and_change,
     order_reports.revenue_extremes,
     order_reports.states_above_average,
+    quality.duplicate_rows_report,
 ]
 
 

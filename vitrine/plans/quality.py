@@ -35,8 +35,9 @@ def copy_counts(name: str, table: DataFrame, key: list[str] | None) -> DataFrame
     """One row: the table's name, rows, distinct rows and distinct non-NULL keys.
 
     One grouping by every column gives the distinct rows with their multiplicities (rows is
-    their sum); distinct keys come from those distinct rows. Tables with map columns are
-    grouped on their JSON form, exact for copies.
+    their sum); one aggregate over those distinct rows counts them and their distinct keys
+    (a distinct count skips keys with a NULL part). Tables with map columns are grouped on
+    their JSON form, exact for copies.
     """
     cols = table.columns
     if groupable(table):
@@ -45,14 +46,11 @@ def copy_counts(name: str, table: DataFrame, key: list[str] | None) -> DataFrame
         grouped = table.groupBy(F.to_json(F.struct(*cols)).alias("_row")).agg(
             F.count(F.lit(1)).alias("_n"), *[F.first(k).alias(k) for k in (key or [])]
         )
-    counts = grouped.agg(
-        F.sum("_n").cast("long").alias("linhas"), F.count(F.lit(1)).alias("linhas_distintas")
-    )
+    measures = [F.sum("_n").cast("long").alias("linhas"), F.count(F.lit(1)).alias("linhas_distintas")]
     if key:
-        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-        keys = grouped.where(present).select(*key).distinct().agg(F.count(F.lit(1)).alias("chaves_distintas"))
-        counts = counts.crossJoin(keys)
-    else:
+        measures.append(F.count_distinct(*[F.col(k) for k in key]).alias("chaves_distintas"))
+    counts = grouped.agg(*measures)
+    if not key:
         counts = counts.withColumn("chaves_distintas", F.lit(None).cast("long"))
     return counts.select(F.lit(name).alias("tabela"), "linhas", "linhas_distintas", "chaves_distintas")
 
