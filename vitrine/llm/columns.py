@@ -7,8 +7,19 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words parted by ASCII white space, as a Java regular expression.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# Characters between words, as Java regular expressions: ASCII white space, or all of ASCII
+# but letters and digits.
+SPACE = r"[\x20\x09-\x0D]"
+NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+
+
+def words_between(text: Column, separator: str) -> Column:
+    """The non-empty pieces of ``text`` between runs of ``separator`` characters.
+
+    Splitting takes time in proportion to the text; extracting all matches of a pattern
+    copies the text for each match.
+    """
+    return F.array_remove(F.split(text, separator + "+"), "")
 
 
 def ascii_lower(text: Column) -> Column:

@@ -7,22 +7,23 @@ counts only if the words themselves agree. Texts never move: the shuffle carries
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.columns import ascii_lower
+from vitrine.llm.columns import NOT_WORD, ascii_lower, words_between
 from vitrine.session import shared_dir
 from vitrine.sources.tables import load
 
-# Runs of ASCII letters, digits and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 # Windows in one broadcast set; a larger benchmark is looked up in several sets.
 BLOCK_WINDOWS = 250_000
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
+    """Runs of letters, digits and non-ASCII characters, lower-cased."""
+    return words_between(ascii_lower(text), NOT_WORD)
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -37,10 +38,6 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return runs.groupBy("run").agg(F.collect_set("item").alias("items")).select(F.xxhash64("run").alias("hash"), "run", "items")
 
 
-def _window_hashes(length: int) -> Column:
-    return F.transform("words", lambda _, i: F.xxhash64(F.slice("words", i + 1, length)))
-
-
 def _kept_ranges(spans: Column, n_words: Column) -> Column:
     """The ranges (first word from 1, number of words) that no span covers, in order."""
     kind = "struct<kept:array<struct<first:int,n:int>>,next:int>"
@@ -65,31 +62,33 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFr
     shared_dir(docs.sparkSession)
     found = benchmark_windows(benchmark, window).checkpoint()
     sizes = found.groupBy(F.size("run").alias("n")).count().collect()  # one row per window length
-    lengths = sorted(r["n"] for r in sizes) or [window]
-    blocks = max(1, -(-sum(r["count"] for r in sizes) // BLOCK_WINDOWS))
 
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         F.xxhash64(F.col("text").cast("string")).alias("text_hash"), words(F.col("text")).alias("words"),
     )
-    # Hashes of the windows from every word on, for each length in turn.
-    rows = rows.withColumn("hashes", F.concat(*[_window_hashes(n) for n in lengths]))
-    n_words = F.size("words")
-    rows = rows.select("row", "doc_id", "text_hash", "words", n_words.alias("n_words"), F.posexplode_outer("hashes").alias("pos", "hash"))
-    rows = rows.withColumn("start", F.when(F.col("n_words") > 0, F.try_mod("pos", "n_words") + 1))
-    for b in range(blocks):
-        # At most BLOCK_WINDOWS windows of at most ``window`` words.
-        block = found.where(F.pmod("hash", F.lit(blocks)) == b).toDF(f"hash{b}", f"run{b}", f"items{b}")
-        same = (F.col("hash") == F.col(f"hash{b}")) & (F.slice("words", F.col("start"), F.size(f"run{b}")) == F.col(f"run{b}"))
-        rows = rows.join(F.broadcast(block), same, "left")
-    items = F.coalesce(*[F.col(f"items{b}") for b in range(blocks)])
-    length = F.coalesce(*[F.when(F.col(f"run{b}").isNotNull(), F.size(f"run{b}")) for b in range(blocks)])
+    # One row per word; hashing and lookup of the window that begins there run in compiled code.
+    rows = rows.select("row", "doc_id", "text_hash", "words", F.posexplode_outer("words").alias("pos", "word"))
+    spans, items = [], []
+    for n, count in sorted(map(tuple, sizes)):
+        blocks = -(-count // BLOCK_WINDOWS)
+        for b in range(blocks):
+            # At most BLOCK_WINDOWS windows of at most ``window`` words.
+            block = found.where((F.size("run") == n) & (F.pmod("hash", F.lit(blocks)) == b)).toDF("hash", f"run{len(spans)}", f"items{len(spans)}")
+            run = F.slice("words", F.col("pos") + 1, n)
+            rows = rows.join(F.broadcast(block), (F.xxhash64(run) == F.col("hash")) & (run == F.col(f"run{len(spans)}")), "left").drop("hash")
+            items.append(F.col(f"items{len(spans)}"))
+            spans.append(F.when(items[-1].isNotNull(), F.struct((F.col("pos") + 1).alias("start"), F.lit(n).alias("n"))))
+    none = F.lit(None).cast("struct<start:int,n:int>"), F.lit(None).cast("array<string>")
     # Besides the hits, one row of every document goes on, so that none is lost.
-    rows = rows.select("row", "doc_id", "text_hash", "n_words", "pos", "start", items.alias("items"), length.alias("length"))
-    rows = rows.where(F.col("length").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
-    span = F.when(F.col("length").isNotNull(), F.struct("start", F.col("length").alias("n")))
+    first = F.coalesce("pos", F.lit(0)) == 0
+    rows = rows.where(reduce(or_, [i.isNotNull() for i in items], first))
+    rows = rows.select(
+        "row", "doc_id", "text_hash", F.size("words").alias("n_words"),
+        F.array_compact(F.array(none[0], *spans)).alias("spans"), F.flatten(F.array_compact(F.array(none[1], *items))).alias("items"),
+    )
     per_doc = rows.groupBy("row", "doc_id", "text_hash", "n_words").agg(
-        F.collect_set(span).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+        F.flatten(F.collect_set("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
     )
     per_doc = per_doc.withColumn("kept", _kept_ranges(F.col("spans"), F.col("n_words")))
     n_kept = F.aggregate("kept", F.lit(0), lambda acc, r: acc + r["n"])
@@ -111,11 +110,12 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     with what separates it from the next."""
     found = find_hits(docs, benchmark, window).where("n_hit > 0").select("doc_id", "text_hash", "kept").distinct()
     text = F.col("d.text").cast("string")
-    not_word = WORD.replace("[^", "[")
-    pieces = F.regexp_extract_all(text, F.lit(f"(?:{WORD})(?:{not_word})?"), F.lit(0))
-    lead = F.regexp_extract(text, f"^(?:{not_word})?", 0)
-    left = F.array_join(F.flatten(F.transform("f.kept", lambda r: F.slice(pieces, r["first"], r["n"]))), "")
-    cut = F.when(F.col("f.kept").isNull(), F.col("d.text")).otherwise(F.concat(lead, left))
+    # Cut before each word that follows a separator; what stands before the first word stays.
+    pieces = F.split(text, f"(?<={NOT_WORD})(?!{NOT_WORD})")
+    lead = F.when(text.rlike(f"^{NOT_WORD}"), 1).otherwise(0)
+    left = F.flatten(F.transform("f.kept", lambda r: F.slice(pieces, r["first"] + lead, r["n"])))
+    left = F.array_join(F.concat(F.slice(pieces, 1, lead), left), "")
+    cut = F.when(F.col("f.kept").isNull(), F.col("d.text")).otherwise(left)
     return _joined(docs, found, "left").select(*[cut.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.columns import SPACED_WORD
+from vitrine.llm.columns import SPACE, words_between
 from vitrine.session import shared_dir
 from vitrine.sources.tables import load
 
@@ -25,7 +25,7 @@ BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(SPACED_WORD)), F.lit(0)).cast("long")
+    return F.size(words_between(F.coalesce(text.cast("string"), F.lit("")), SPACE)).cast("long")
 
 
 def fill_targets(sources: DataFrame, budget: Column, max_epochs: float) -> DataFrame:
