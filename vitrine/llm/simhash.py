@@ -109,7 +109,9 @@ def _link_batches(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[
 
 def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     """All pairs a < b of the distinct ``fingerprint`` values that differ by 1 to ``distance`` bits."""
-    variants = prints.mapInArrow(partial(_variant_batches, distance=distance), "variant long, fingerprint long")
+    # A row becomes many: spread rows over all tasks, whatever their own small size.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.repartition(tasks).mapInArrow(partial(_variant_batches, distance=distance), "variant long, fingerprint long")
     by_variant = variants.repartition("variant").sortWithinPartitions("variant")
     return by_variant.mapInArrow(partial(_link_batches, distance=distance), "a long, b long").distinct()
 
