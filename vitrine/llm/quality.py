@@ -12,6 +12,7 @@ an n-gram at zero until it has earned one.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from zlib import crc32
@@ -45,7 +46,7 @@ class _TokenHashes(dict):
             shape = "AA"
         else:
             shape = "Aa" if token[1:].islower() or len(token) == 1 else "aA"
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[token] = crc32(token.lower().encode()) << 32 | crc32(shape.encode())
         return value
@@ -89,9 +90,17 @@ def train(
     ones = sum(label for _, label in sample)
     if 0 < ones < len(sample):
         share = {1: len(sample) / 2 / ones, 0: len(sample) / 2 / (len(sample) - ones)}
-        examples = [(*features(text), label) for text, label in sample]
+        # All features in two arrays, a third of the memory that an array for each text takes.
+        all_places, all_values, ends = array("i"), array("f"), [0]
+        for text, _ in sample:
+            places, values = features(text)
+            all_places.frombytes(places.astype(np.int32).tobytes())
+            all_values.frombytes(values.astype(np.float32).tobytes())
+            ends.append(len(all_places))
+        all_places, all_values = np.frombuffer(all_places, np.int32), np.frombuffer(all_values, np.float32)
         for _ in range(epochs):
-            for places, values, label in examples:
+            for start, end, (_, label) in zip(ends, ends[1:], sample):
+                places, values = all_places[start:end], all_values[start:end]
                 w = weights(places)
                 g = (_probability(w @ values) - label) * share[label] * values
                 grown = squares[places] + g * g
