@@ -15,7 +15,7 @@ from vitrine.plans import order_exports
 from vitrine.plans._common import ORDER_COLUMNS, distinct_orders
 from vitrine.sources import schemas
 from vitrine.sources.files import write_text_lines
-from vitrine.sources.sinks import KeyedFileConnection, keyed_file_target, read_keyed_file_target
+from vitrine.sources.sinks import KeyedFileConnection, deliver_to_keyed_files, read_keyed_file_target
 from vitrine.sources.tables import load
 from vitrine.streaming import fraud_alerts, orders as order_streams, payment_merge
 
@@ -50,23 +50,27 @@ def test_catalog_table_replaced_on_rerun(spark, tmp_path):
     assert spark.catalog.getTable("pedidos_teste").tableType == "EXTERNAL"
 
 
-def test_keyed_delivery_survives_retried_partition(spark, tmp_path):
-    folder = str(tmp_path / "target")
-    open_conn = keyed_file_target(folder, "id_pedido")
-    # A first attempt of partition 0 that fails before commit, then a retry, then partition 1.
-    failed = open_conn(0)
-    failed.upsert([{"id_pedido": "a", "total": "1.00"}])
+def test_keyed_delivery_again_with_other_partitions(spark, tmp_path):
+    for target in (str(tmp_path / "plain"), (tmp_path / "uri").as_uri()):
+        rows = [(f"id-{i:03d}", f"{i}.00") for i in range(200)]
+        deliver_to_keyed_files(spark.createDataFrame(rows, "id string, total string").repartition(5), target, "id", files=4)
+        changed = [(i, "0.50") for i, _ in rows[50:60]] + [("id-x", None), ("a", "1.00")]
+        for partitions in (2, 9):
+            deliver_to_keyed_files(spark.createDataFrame(changed, "id string, total string").repartition(partitions), target, "id", files=7)
+        got = sorted(tuple(r) for r in read_keyed_file_target(spark, target, "id string, total string").collect())
+        assert got == sorted((dict(rows) | dict(changed)).items())
+
+
+def test_failed_delivery_changes_nothing(tmp_path):
+    first = KeyedFileConnection(str(tmp_path), 0, "id")
+    first.upsert([{"id": "a", "v": 1}, {"id": "c", "v": 1}])
+    first.commit()
+    first.close()
+    failed = KeyedFileConnection(str(tmp_path), 0, "id")
+    failed.upsert([{"id": "b", "v": 2}])
     failed.close()
-    for pid, rows in [(0, [{"id_pedido": "a", "total": "1.00"}, {"id_pedido": "b", "total": "2.00"}]),
-                      (0, [{"id_pedido": "a", "total": "1.00"}, {"id_pedido": "b", "total": "2.00"}]),
-                      (1, [{"id_pedido": "c", "total": None}])]:
-        conn: KeyedFileConnection = open_conn(pid)
-        conn.upsert(rows)
-        conn.commit()
-        conn.close()
-    schema = "id_pedido string, total string"
-    got = sorted((r.id_pedido, r.total) for r in read_keyed_file_target(spark, folder, schema).collect())
-    assert got == [("a", "1.00"), ("b", "2.00"), ("c", None)]
+    assert [p.name for p in tmp_path.iterdir()] == ["part-00000.json"]
+    assert (tmp_path / "part-00000.json").read_text() == '{"id": "a", "v": 1}\n{"id": "c", "v": 1}\n'
 
 
 def test_deliver_orders_job(spark, tmp_path):

@@ -147,15 +147,3 @@ def test_each_table_is_read_once(spark, job):
     final = _executed(job(spark, scale_dir("sf0.01"))).split("== Initial Plan ==")[0]
     tables = re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[file:[^\]]*/([a-z_]+)\.parquet\]", final)
     assert tables and len(tables) == len(set(tables)), tables
-
-
-@pytest.mark.parametrize("fn", [order_history.purchase_gap_table, order_history.moving_average_table, order_history.cumulative_revenue])
-def test_range_bucketing_same_rows_and_one_read(spark, fn):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    pedidos = load(spark, scale_dir("odd"), "pedidos")
-    ranged = fn(pedidos, bucketing="range")
-    ok, msg = rows_match(ranged.collect(), fn(pedidos).collect())
-    assert ok, msg
-    final = ranged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    tables = re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[file:[^\]]*/([a-z_]+)\.parquet\]", final)
-    assert tables == ["pedidos"], tables

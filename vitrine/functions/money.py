@@ -12,7 +12,7 @@ MONEY = DecimalType(38, 2)
 BENEFIT_AMOUNT = DecimalType(10, 2)
 
 # A plain decimal number once dots are removed and the comma became the decimal point.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def line_total(price: str | Column = "valor_unitario", quantity: str | Column = "quantidade") -> Column:
@@ -40,5 +40,5 @@ def parse_br_amount(text: str | Column, target: DecimalType = BENEFIT_AMOUNT) ->
 
 
 def is_readable_br_amount(text: str | Column) -> Column:
-    """True when :func:`parse_br_amount` gives a value, false otherwise (never NULL)."""
-    return F.coalesce(parse_br_amount(text).isNotNull(), F.lit(False))
+    """True when text is an amount of any size that :func:`parse_br_amount` reads, false otherwise (never NULL)."""
+    return F.coalesce(parse_br_amount(text, MONEY).isNotNull(), F.lit(False))

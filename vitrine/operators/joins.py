@@ -1,69 +1,17 @@
-"""Join helpers: broadcast only behind a size check, with a shuffle join beyond it."""
+"""Joining one row per key onto rows whose keys may be very uneven."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to a shuffle join.
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``per_key``, which has one row for each ``key``.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small lookup tables
-    it is meant for, and a table that grew past its bound silently falls back to a
-    sort-merge or shuffled hash join instead of exhausting executor memory.
+    Adaptive execution splits a key with many rows over several tasks only if both sides come
+    straight from a shuffle. The result of an aggregate or a join on the key doesn't: it is
+    already in place and isn't shuffled again. Spreading it first, which is cheap at one row
+    per key, makes Spark shuffle it for the join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def join_with_strategy(left: DataFrame, right: DataFrame, on, how: str = "inner", strategy: str | None = None,
-                       max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Join choosing the physical strategy: ``broadcast`` (behind :func:`bounded_broadcast`),
-    ``shuffle_hash`` or ``merge`` (sort-merge); ``None`` leaves it to the optimizer and
-    adaptive execution."""
-    if strategy == "broadcast":
-        right = bounded_broadcast(right, max_broadcast_rows)
-    elif strategy in ("shuffle_hash", "merge"):
-        right = right.hint(strategy)
-    elif strategy is not None:
-        raise ValueError(f"unknown join strategy {strategy!r}")
-    return left.join(right, on, how)
-
-
-def spread_key_join(
-    rows: DataFrame,
-    key: str,
-    salt_from: str,
-    sums: dict[str, Column] | None = None,
-    lookup: DataFrame | None = None,
-    salts: int = 4096,
-) -> DataFrame:
-    """Attach per-key totals of ``rows`` and/or a one-row-per-key ``lookup`` to every row,
-    without sending a hot key to one task.
-
-    Each row gets a salt from a hash of its own ``salt_from`` column (a row id). A partial
-    aggregate per (key, salt) gives both the list of (key, salt) pairs that occur and partial
-    sums; per-key totals add those up. Totals and lookup columns are joined onto the pairs
-    (a hot key has at most ``salts`` pairs), and the rows join the pairs on (key, salt), so a
-    key with a third of all rows is spread over ``salts`` tasks. Keys missing from
-    ``lookup`` drop their rows (inner join). Adaptive execution can split skewed joins too;
-    this keeps the plan balanced whatever the session settings.
-    """
-    sums = sums or {}
-    # coalesce makes the salt provably non-NULL, so the join adds no filter to one side only.
-    salt = F.coalesce(F.pmod(F.xxhash64(F.col(salt_from)), F.lit(int(salts))), F.lit(0))
-    salted = rows.withColumn("_salt", salt)
-    per_salt = salted.groupBy(key, "_salt").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(expr).alias(f"_p_{name}") for name, expr in sums.items()]
-    )
-    # The count keeps this aggregate sensitive to copies, so it shares the rows' shuffle.
-    per_salt = per_salt.where(F.col("_n") > 0)
-    pairs = per_salt.select(key, "_salt")
-    if sums:
-        totals = per_salt.groupBy(key).agg(*[F.sum(f"_p_{name}").alias(name) for name in sums])
-        pairs = pairs.join(totals, key)
-    if lookup is not None:
-        pairs = pairs.join(lookup, key)
-    return salted.join(pairs, [key, "_salt"]).drop("_salt")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(per_key.repartition(tasks), key)

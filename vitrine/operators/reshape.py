@@ -48,10 +48,9 @@ def transpose_measures(
 
     Measures are cast to DOUBLE so they share a type. The listed ``columns`` fix the output
     schema; index values not listed are left out, and listed values without a row give NULL.
+    Every measure has its row, even if the summary is empty.
     """
-    long = summary.select(
-        index,
-        F.inline(F.array(*[F.struct(F.lit(m).alias(key), F.col(m).cast("double").alias("_v")) for m in measures])),
-    )
-    wide = long.groupBy(key).pivot(index, list(columns)).agg(F.first("_v"))
-    return wide.select(key, *[F.col(f"`{c}`").alias(c) for c in columns])
+    cells = [F.max(F.when(F.col(index) == c, F.struct(*[F.col(m).cast("double").alias(m) for m in measures]))).alias(f"_{i}") for i, c in enumerate(columns)]
+    one_row = summary.agg(*cells)
+    rows = [F.struct(F.lit(m).alias(key), *[F.col(f"_{i}")[m].alias(c) for i, c in enumerate(columns)]) for m in measures]
+    return one_row.select(F.inline(F.array(*rows)))

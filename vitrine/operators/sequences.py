@@ -41,22 +41,6 @@ def bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int = BUCKET_SECO
     return rows.repartition(key, BUCKET)
 
 
-def range_bucketed(df: DataFrame, key: str, ts: str, tie: str, partitions: int | None = None) -> DataFrame:
-    """Like :func:`bucketed`, but buckets are ranges of the total order (key, ts, tie).
-
-    The distinct rows are range-partitioned on (key, ts, tie) into ``partitions`` ranges
-    (default: the session's shuffle partitions) and each row's range number becomes its
-    bucket. Range boundaries are sampled from the data, so even a burst of one key inside
-    one second is split over tasks. Buckets of a key follow its row order, as the operators
-    require. This costs one shuffle more than time buckets.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
-    rows = rows.withColumn(DAY, utc_date(ts)).where(F.col(DAY).isNotNull())
-    ranged = rows.repartitionByRange(n, key, ts, tie).withColumn(BUCKET, F.spark_partition_id().cast("long"))
-    return ranged.repartition(key, BUCKET)
-
-
 def _positions(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
     """Add ``_i`` (1-based position of the row in its key and bucket) and ``_cnt`` (rows in it)."""
     w = Window.partitionBy(key, BUCKET).orderBy(ts, tie)
@@ -92,18 +76,6 @@ def neighbour_days(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
     return inner.unionByName(edges)
 
 
-def previous_value(df: DataFrame, key: str, ts: str, tie: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row of the key in (ts, tie) order, NULL for the first."""
-    cols = df.columns
-    pos = _positions(df, key, ts, tie)
-    pos = pos.withColumn("_lag_in", F.lag(value).over(Window.partitionBy(key, BUCKET).orderBy(ts, tie)))
-    edge = (F.col("_i") == 1) | (F.col("_i") == F.col("_cnt"))
-    inner = pos.where(F.col("_i") > 1).select(*cols, F.col("_lag_in").alias(out))
-    w = Window.partitionBy(key).orderBy(ts, tie)
-    firsts = pos.where(edge).select(*cols, "_i", F.lag(value).over(w).alias(out)).where(F.col("_i") == 1).drop("_i")
-    return inner.unionByName(firsts)
-
-
 def moving_mean(df: DataFrame, key: str, ts: str, tie: str, value: str, n: int, out: str) -> DataFrame:
     """Add ``out``: mean of the non-NULL ``value`` over this row and the ``n - 1`` rows before it.
 
@@ -164,19 +136,3 @@ def running_sum(df: DataFrame, key: str, ts: str, tie: str, value: str, out: str
         F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0)))
     return joined.withColumn(out, total.cast(df.schema[value].dataType)).drop("_in", "_before")
-
-
-def rank_desc(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: 1 + the number of rows of the key with a strictly greater ``value``.
-
-    NULL values rank after all others, sharing one rank. The rank comes from a running count
-    over a histogram of (key, value) counts, so the window sorts distinct values rather than
-    rows; NULL sorts last, which gives NULL the rank 1 + the number of non-NULL values.
-    """
-    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(
-        F.col(key).alias("_rk"), F.col(value).alias("_rv"), (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).alias("_r")
-    )
-    cond = (F.col(key) == F.col("_rk")) & F.col(value).eqNullSafe(F.col("_rv"))
-    return df.join(ranks, cond).withColumn(out, F.col("_r").cast("int")).drop("_rk", "_rv", "_r")

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.money import MONEY, is_readable_br_amount, parse_br_amount
+from vitrine.functions.money import BENEFIT_AMOUNT, MONEY, is_readable_br_amount, parse_br_amount
 from vitrine.functions.text import first_token, last_token
 from vitrine.operators.reshape import stack_labelled
 from vitrine.plans.order_reports import REGIONS
@@ -22,15 +23,75 @@ BENEFIT_COLUMNS = [
     "mes_competencia", "mes_referencia", "uf", "codigo_municipio_siafi", "nome_municipio",
     "cpf_favorecido", "nis_favorecido", "nome_favorecido", "valor_parcela",
 ]
-# DuckDB form of the amount parsing rule.
+# DuckDB form of the amount parsing rule, for amounts of any size.
 _AMOUNT_SQL = (
     "CASE WHEN regexp_full_match(replace(replace(valor_parcela, '.', ''), ',', '.'), '-?[0-9]+(\\.[0-9]+)?') "
-    "THEN TRY_CAST(replace(replace(valor_parcela, '.', ''), ',', '.') AS DECIMAL(10,2)) END"
+    "THEN TRY_CAST(replace(replace(valor_parcela, '.', ''), ',', '.') AS DECIMAL(38,2)) END"
 )
 
 
-def with_parsed_amount(beneficios: DataFrame) -> DataFrame:
-    return beneficios.withColumn("valor_parcela", parse_br_amount("valor_parcela"))
+def listing(
+    beneficios: DataFrame,
+    above: Decimal | None = None,
+    below: Decimal | None = None,
+    states: Sequence[str] | None = None,
+    town: str | None = None,
+    has_tax_id: bool | None = None,
+    first_name: str | None = None,
+    last_name: str | None = None,
+) -> DataFrame:
+    """Payments that meet every given criterion, with ``valor_parcela`` as an exact amount.
+
+    A criterion left out excludes nothing. An unreadable amount is NULL and meets neither
+    ``above`` nor ``below``.
+    """
+    amount = parse_br_amount("valor_parcela", MONEY)
+    criteria = [
+        (states, lambda: F.col("uf").isin(list(states))),
+        (town, lambda: F.col("nome_municipio") == town),
+        (has_tax_id, lambda: F.col("cpf_favorecido").isNotNull() == F.lit(has_tax_id)),
+        (first_name, lambda: first_token("nome_favorecido") == first_name),
+        (last_name, lambda: last_token("nome_favorecido") == last_name),
+        (above, lambda: amount > F.lit(above)),
+        (below, lambda: amount < F.lit(below)),
+    ]
+    for given, condition in criteria:
+        if given is not None:
+            beneficios = beneficios.where(condition())
+    return beneficios.withColumn("valor_parcela", amount).select(*BENEFIT_COLUMNS)
+
+
+def labelled_listings(beneficios: DataFrame, listings: dict[str, dict]) -> DataFrame:
+    """Several listings in one table, each row under the name of its listing in ``listagem``."""
+    parts = [listing(beneficios, **criteria).select(F.lit(name).alias("listagem"), "*") for name, criteria in listings.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+BONITO = {"town": "BONITO", "states": ["BA"]}
+LISTINGS = {
+    "acima_1000": {"above": Decimal("1000.00")},
+    "acima_2000": {"above": Decimal("2000.00")},
+    "bonito": BONITO,
+    "bonito_acima_2000": BONITO | {"above": Decimal("2000.00")},
+}
+
+
+def benefit_listings(spark: SparkSession, base: str) -> DataFrame:
+    return labelled_listings(load(spark, base, "beneficios"), LISTINGS)
+
+
+BENEFIT_LISTINGS_SQL = f"""
+WITH b AS (SELECT * REPLACE ({_AMOUNT_SQL} AS valor_parcela) FROM beneficios)
+SELECT 'acima_1000' AS listagem, * FROM b WHERE valor_parcela > 1000
+UNION ALL SELECT 'acima_2000', * FROM b WHERE valor_parcela > 2000
+UNION ALL SELECT 'bonito', * FROM b WHERE nome_municipio = 'BONITO' AND uf = 'BA'
+UNION ALL SELECT 'bonito_acima_2000', * FROM b WHERE nome_municipio = 'BONITO' AND uf = 'BA' AND valor_parcela > 2000
+"""
+
+
+def _as_benefit_amount(rows: DataFrame) -> DataFrame:
+    """Amounts known to be small, in the register's own type."""
+    return rows.withColumn("valor_parcela", F.col("valor_parcela").cast(BENEFIT_AMOUNT))
 
 
 def screening(
@@ -41,14 +102,9 @@ def screening(
     last_name: str = "SAMPAIO",
 ) -> DataFrame:
     """Payments in ``states`` below an amount, with a tax id, to a beneficiary with the given first and last name."""
-    rows = beneficios.where(
-        F.col("uf").isin(list(states))
-        & F.col("cpf_favorecido").isNotNull()
-        & (first_token("nome_favorecido") == first_name)
-        & (last_token("nome_favorecido") == last_name)
+    return _as_benefit_amount(
+        listing(beneficios, below=below, states=states, has_tax_id=True, first_name=first_name, last_name=last_name)
     )
-    rows = with_parsed_amount(rows)
-    return rows.where(F.col("valor_parcela") < F.lit(below)).select(*BENEFIT_COLUMNS)
 
 
 def benefit_screening(spark: SparkSession, base: str) -> DataFrame:
@@ -68,11 +124,7 @@ WHERE uf IN ('AC', 'AP', 'AM', 'PA', 'RO', 'RR', 'TO') AND cpf_favorecido IS NOT
 
 def town_missing_tax_id(beneficios: DataFrame, town: str = "BONITO", uf: str = "BA", below: Decimal = Decimal("2000.00")) -> DataFrame:
     """Payments in one town below an amount whose beneficiary tax id is missing."""
-    rows = beneficios.where(
-        (F.col("nome_municipio") == town) & (F.col("uf") == uf) & F.col("cpf_favorecido").isNull()
-    )
-    rows = with_parsed_amount(rows)
-    return rows.where(F.col("valor_parcela") < F.lit(below)).select(*BENEFIT_COLUMNS)
+    return _as_benefit_amount(listing(beneficios, below=below, states=[uf], town=town, has_tax_id=False))
 
 
 def benefits_town_missing_cpf(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +143,7 @@ def town_totals(beneficios: DataFrame) -> DataFrame:
     """Per month and town: payments, distinct beneficiaries, amount paid and unreadable amounts."""
     keys = ["mes_competencia", "uf", "codigo_municipio_siafi", "nome_municipio"]
     rows = beneficios.select(
-        *keys, "nis_favorecido", parse_br_amount("valor_parcela").alias("_v"),
+        *keys, "nis_favorecido", parse_br_amount("valor_parcela", MONEY).alias("_v"),
         is_readable_br_amount("valor_parcela").alias("_ok"),
     )
     return rows.groupBy(*keys).agg(

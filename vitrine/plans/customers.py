@@ -18,7 +18,6 @@ from vitrine.functions.dates import age_completed_years, age_days_method
 from vitrine.functions.money import MONEY
 from vitrine.functions.privacy import decrypt_token, encrypt_token, sha256_hex
 from vitrine.functions.validation import cpf_malformed, email_malformed
-from vitrine.operators.joins import spread_key_join
 from vitrine.operators.scoring import (
     apply_row_function,
     apply_vectorised,
@@ -282,11 +281,11 @@ FROM {_CUSTOMERS_SQL}
 def masked_sales(clientes: DataFrame, pedidos: DataFrame, uf: str = "RJ") -> DataFrame:
     """One state's orders joined to their customers, with the email replaced by its SHA-256 digest.
 
-    The customer join is salted by order id, so one customer's many orders spread over tasks.
+    Adaptive execution splits the join where one customer has a large part of the orders.
     """
     orders = with_total(distinct_orders(pedidos.where(F.col("uf") == uf), ["produto", "id_cliente", "valor_unitario", "quantidade"]), "valor_total")
     people = distinct_customers(clientes, ["nome", "email"]).withColumnRenamed("id", "id_cliente")
-    joined = spread_key_join(orders, "id_cliente", "id_pedido", lookup=people)
+    joined = orders.join(people, "id_cliente")
     return joined.select("id_pedido", "nome", "produto", "valor_total", sha256_hex("email").alias("email_hash"))
 
 

@@ -1,28 +1,26 @@
 """Delivery tables: the depot delivery report over six tables, and conforming delivery orders.
 
 Customers are keyed by (id_cliente, uf_cliente) together: an id registered in two states is
-two customers. Depots and products are small fixed lookups, broadcast behind a size check;
-the fact tables join by shuffles.
+two customers. Depots and products are small fixed lookups, which Spark broadcasts
+while their size allows; the fact tables join by shuffles.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import parse_iso_date
 from vitrine.operators.dedup import distinct_by_key
-from vitrine.operators.joins import bounded_broadcast
+from vitrine.plans._common import not_null
 from vitrine.session import run_dir
 from vitrine.sources.files import conform_by_position, write_table
 from vitrine.sources.schemas import DELIVERY_ORDERS_CONFORMED
 from vitrine.sources.tables import load
 
-# Largest lookup size that is broadcast; bigger lookups fall back to a shuffle join.
-LOOKUP_MAX_ROWS = 100_000
-
 
 def depot_report(
     centros: DataFrame,
@@ -49,8 +47,8 @@ def depot_report(
     orders = distinct_by_key(orders, ["id_pedido"], ["id_cliente", "uf_cliente", "dt_pedido"])
     people = distinct_by_key(cadastros, ["id_cliente", "uf_cliente"], ["nome"])
     pays = pagamentos.distinct().select("id_pagamento", "id_pedido", "ds_metodo")
-    depots = bounded_broadcast(centros.distinct().select("id_centro_dist", "ds_centro_dist"), LOOKUP_MAX_ROWS)
-    products = bounded_broadcast(produtos.distinct().select("id_produto", "ds_produto"), LOOKUP_MAX_ROWS)
+    depots = centros.distinct()
+    products = produtos.distinct().select("id_produto", "ds_produto")
 
     rows = (
         items.join(orders, "id_pedido")
@@ -112,3 +110,53 @@ SELECT DISTINCT id_pedido AS order_id, id_cliente AS customer_id, uf_cliente AS
        status
 FROM encomendas
 """
+
+
+# Relation: the table that refers, the table referred to, and the key they share.
+REFERENCES = {
+    "encomendas_cadastros": ("encomendas", "cadastros", ["id_cliente", "uf_cliente"]),
+    "itens_encomendas": ("itens_encomenda", "encomendas", ["id_pedido"]),
+    "itens_produtos": ("itens_encomenda", "produtos", ["id_produto"]),
+    "itens_centros": ("itens_encomenda", "centros", ["id_centro_dist"]),
+    "pagamentos_encomendas": ("pagamentos_encomenda", "encomendas", ["id_pedido"]),
+}
+
+
+def checked_rows(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct ``rows`` with ``_found``: whether their key is in ``known``; NULL if it has a gap."""
+    keys = known.select(*key).where(not_null(*key)).distinct().withColumn("_known", F.lit(True))
+    found = F.when(not_null(*key), F.coalesce(F.col("_known"), F.lit(False)))
+    return rows.distinct().join(keys, key, "left").withColumn("_found", found).drop("_known")
+
+
+def reference_check(tables: dict[str, DataFrame], orphans: str) -> DataFrame:
+    """For each relation, how many rows refer to something, to nothing known, or have no key.
+
+    Rows whose key is not known are written under ``orphans``, in a folder for each relation.
+    """
+    parts = []
+    for name, (child, parent, key) in REFERENCES.items():
+        rows = checked_rows(tables[child], tables[parent], key)
+        rows.where(~F.col("_found")).select(*tables[child].columns).write.mode("overwrite").parquet(f"{orphans.rstrip('/')}/{name}")
+        parts.append(rows.agg(
+            F.lit(name).alias("relacao"), F.count(F.lit(1)).alias("linhas"),
+            (F.count(F.lit(1)) - F.count("_found")).alias("sem_chave"),
+            F.count(F.when(~F.col("_found"), 1)).alias("orfas"), F.count(F.when(F.col("_found"), 1)).alias("validas"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def delivery_reference_check(spark: SparkSession, base: str, orphans: str | None = None) -> DataFrame:
+    """Counts for the five relations between the delivery tables; orphan rows go to ``orphans``."""
+    names = sorted({t for child, parent, _ in REFERENCES.values() for t in (child, parent)})
+    return reference_check({n: load(spark, base, n) for n in names}, orphans or run_dir(spark, "delivery_orphans"))
+
+
+DELIVERY_REFERENCE_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS relacao, count(*) AS linhas, count(*) FILTER (WHERE gap) AS sem_chave,
+        count(*) FILTER (WHERE NOT gap AND NOT found) AS orfas, count(*) FILTER (WHERE NOT gap AND found) AS validas
+        FROM (SELECT {" OR ".join(f"c.{k} IS NULL" for k in key)} AS gap,
+                     EXISTS (SELECT 1 FROM {parent} p WHERE {" AND ".join(f"p.{k} = c.{k}" for k in key)}) AS found
+              FROM (SELECT DISTINCT * FROM {child}) c)"""
+    for name, (child, parent, key) in REFERENCES.items()
+)

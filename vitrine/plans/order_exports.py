@@ -14,9 +14,8 @@ from vitrine.plans._common import ORDER_COLUMNS, distinct_orders, with_total
 from vitrine.session import run_dir
 from vitrine.sources import schemas
 from vitrine.sources.sinks import (
-    deliver_per_partition,
+    deliver_to_keyed_files,
     export_files,
-    keyed_file_target,
     read_keyed_file_target,
     save_catalog_table,
 )
@@ -48,13 +47,14 @@ _DELIVERED = StructType([StructField("id_pedido", StringType()), StructField("to
 
 def deliver_orders_per_partition(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Deliver each distinct order's id and total to a keyed file target, one connection per
-    partition, and return the target's contents. Retried tasks replace their own file.
+    partition, and return the target's contents. Delivering again replaces orders, whatever
+    the partitioning; orders delivered earlier and missing now stay.
 
-    ``folder`` must be on a file system every executor mounts.
+    ``folder`` is a path or URI on a file system that every executor reaches.
     """
     target = folder or run_dir(spark, "orders_delivery")
     orders = with_total(distinct_orders(load(spark, base, "pedidos"), ["valor_unitario", "quantidade"]))
-    deliver_per_partition(orders.select("id_pedido", "total"), keyed_file_target(target, "id_pedido"))
+    deliver_to_keyed_files(orders.select("id_pedido", "total"), target, "id_pedido")
     delivered = read_keyed_file_target(spark, target, _DELIVERED)
     return delivered.select("id_pedido", F.col("total").cast(MONEY).alias("total"))
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY
-from vitrine.operators.joins import spread_key_join
+from vitrine.operators.joins import join_per_key
 from vitrine.operators.ranking import pick_per_key
-from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, range_bucketed, running_sum
+from vitrine.operators.sequences import DAY, bucketed, moving_mean, neighbour_days, running_sum
 from vitrine.plans._common import distinct_orders, not_null, with_total
 from vitrine.sources.tables import load
 
@@ -80,26 +80,15 @@ FROM r WHERE rn = 1
 """
 
 
-def _buckets(df: DataFrame, key: str, bucketing: str) -> DataFrame:
-    """Distinct rows in (key, bucket) partitions: ``time`` buckets (one per UTC minute) or
-    ``range`` buckets (ranges of the order (key, time, id); one shuffle more, but no burst of
-    one key can fill a task)."""
-    if bucketing == "time":
-        return bucketed(df, key, "data_criacao")
-    if bucketing == "range":
-        return range_bucketed(df, key, "data_criacao", "id_pedido")
-    raise ValueError("bucketing must be 'time' or 'range'")
-
-
-def _dated_orders(pedidos: DataFrame, extra: list[str], bucketing: str = "time") -> DataFrame:
+def _dated_orders(pedidos: DataFrame, extra: list[str]) -> DataFrame:
     """Distinct orders with non-NULL customer and time, in (customer, bucket) partitions."""
     cols = ["id_pedido", "id_cliente", "data_criacao", *extra]
-    return _buckets(pedidos.select(*cols), "id_cliente", bucketing)
+    return bucketed(pedidos.select(*cols), "id_cliente", "data_criacao")
 
 
-def purchase_gap_table(pedidos: DataFrame, bucketing: str = "time") -> DataFrame:
+def purchase_gap_table(pedidos: DataFrame) -> DataFrame:
     """Per order: previous and next order dates of the customer, the days between, churn flag."""
-    orders = neighbour_days(_dated_orders(pedidos, [], bucketing), "id_cliente", "data_criacao", "id_pedido")
+    orders = neighbour_days(_dated_orders(pedidos, []), "id_cliente", "data_criacao", "id_pedido")
     return orders.select(
         "id_cliente",
         "id_pedido",
@@ -157,9 +146,9 @@ SELECT id_cliente, count(*) AS pedidos, CAST(avg(gap) AS DOUBLE) AS intervalo_me
 """
 
 
-def moving_average_table(pedidos: DataFrame, n: int = 3, bucketing: str = "time") -> DataFrame:
+def moving_average_table(pedidos: DataFrame, n: int = 3) -> DataFrame:
     """Per order: mean non-NULL order value over it and the customer's ``n - 1`` previous orders."""
-    orders = with_total(_dated_orders(pedidos, ["valor_unitario", "quantidade"], bucketing), "valor_total")
+    orders = with_total(_dated_orders(pedidos, ["valor_unitario", "quantidade"]), "valor_total")
     out = moving_mean(orders, "id_cliente", "data_criacao", "id_pedido", "valor_total", n, "media_movel")
     return out.select("id_cliente", "id_pedido", "data_criacao", "valor_total", "media_movel")
 
@@ -181,12 +170,12 @@ FROM v
 def order_shares(pedidos: DataFrame) -> DataFrame:
     """Each order with its customer's total spend and the order's share of it.
 
-    Customer totals come from a partial aggregate and are joined back on (customer, salt),
-    so a customer with an outsized number of orders is spread over many tasks.
+    Customer totals come from a partial aggregate and are joined back by customer; adaptive
+    execution splits the join where one customer has a large part of the orders.
     """
     orders = with_total(distinct_orders(pedidos, ["id_cliente", "valor_unitario", "quantidade"]), "valor_total")
     orders = orders.where(F.col("id_cliente").isNotNull())
-    joined = spread_key_join(orders, "id_cliente", "id_pedido", sums={"_total": F.col("valor_total")})
+    joined = join_per_key(orders, orders.groupBy("id_cliente").agg(F.sum("valor_total").alias("_total")), "id_cliente")
     joined = joined.withColumn("total_cliente", F.col("_total").cast(MONEY))
     share = F.when(
         F.col("total_cliente") != 0, F.col("valor_total").cast("double") / F.col("total_cliente").cast("double")
@@ -231,7 +220,7 @@ SELECT id_cliente FROM pedidos WHERE id_cliente IS NOT NULL AND year({_DAY_SQL})
 """
 
 
-def cumulative_revenue(pedidos: DataFrame, bucketing: str = "time") -> DataFrame:
+def cumulative_revenue(pedidos: DataFrame) -> DataFrame:
     """Running revenue per state along (time, order id), one row per order.
 
     Distinct orders are partitioned by (state, time bucket); the running window inside a
@@ -239,7 +228,7 @@ def cumulative_revenue(pedidos: DataFrame, bucketing: str = "time") -> DataFrame
     state with a third of all orders is spread over many tasks.
     """
     cols = ["id_pedido", "uf", "data_criacao", "valor_unitario", "quantidade"]
-    orders = with_total(_buckets(pedidos.select(*cols), "uf", bucketing), "valor_pedido")
+    orders = with_total(bucketed(pedidos.select(*cols), "uf", "data_criacao"), "valor_pedido")
     out = running_sum(orders, "uf", "data_criacao", "id_pedido", "valor_pedido", "receita_acumulada_uf")
     return out.select("uf", "id_pedido", "data_criacao", "valor_pedido", "receita_acumulada_uf")
 

@@ -201,7 +201,8 @@ def states_beating_benchmark(pedidos: DataFrame) -> DataFrame:
     orders = with_total(distinct_orders(pedidos, ["uf", "valor_unitario", "quantidade"]))
     orders = orders.where(F.col("uf").isNotNull())
     per_state = orders.groupBy("uf").agg(
-        (F.coalesce(F.sum("total"), F.lit(0)).cast(MONEY) / F.count(F.lit(1))).alias("_ticket")
+        # These types leave 16 decimals to the quotient; DECIMAL(38,2) by a count would leave 6.
+        (F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(24,2)") / F.count(F.lit(1)).cast("decimal(13,0)")).alias("_ticket")
     )
     bench = per_state.agg(F.avg("_ticket").alias("_bench"))
     kept = per_state.crossJoin(F.broadcast(bench)).where(F.col("_ticket") > F.col("_bench"))

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import utc_date
+from vitrine.functions.dates import month_text, utc_date
 from vitrine.functions.money import MONEY
 from vitrine.operators.dedup import distinct_by_key, distinct_within
-from vitrine.operators.joins import spread_key_join
+from vitrine.operators.joins import join_per_key
 from vitrine.plans._common import distinct_customers, distinct_orders, with_total
 from vitrine.sources.tables import load
 
@@ -151,8 +151,8 @@ def status_report(clientes: DataFrame, pedidos: DataFrame, pagamentos: DataFrame
     """Each order labelled confirmed, fraud, pending or declined, with the customer's confirmed spend.
 
     Payments reduce to one row per order first. Customer attributes and the customer's
-    confirmed spend (an aggregate, not a window over each customer's orders) are joined on
-    (customer, salt), so a customer with an outsized number of orders is spread over tasks.
+    confirmed spend (an aggregate, not a window over each customer's orders) are joined by
+    customer; adaptive execution splits these joins where one customer has many orders.
     """
     orders = with_total(distinct_orders(pedidos, ["id_cliente", "produto", "valor_unitario", "quantidade"]), "valor_total")
     pays = paid_per_order(pagamentos).select("id_pedido", "_any_ok", "_any_fraud", "_has_payment")
@@ -165,7 +165,8 @@ def status_report(clientes: DataFrame, pedidos: DataFrame, pagamentos: DataFrame
     labelled = orders.join(pays, "id_pedido", "left").withColumn("status_final", status)
     people = distinct_customers(clientes, ["nome", "uf"]).withColumnRenamed("id", "id_cliente")
     confirmed = F.when(F.col("status_final") == CONFIRMED, F.col("valor_total"))
-    joined = spread_key_join(labelled, "id_cliente", "id_pedido", sums={"_spend": confirmed}, lookup=people)
+    spend = labelled.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(F.sum(confirmed).alias("_spend"))
+    joined = join_per_key(labelled, people.join(spend, "id_cliente"), "id_cliente")
     joined = joined.withColumn("total_gasto_cliente", F.coalesce(F.col("_spend"), F.lit(0)).cast(MONEY))
     return joined.select(
         "id_pedido", "nome", "uf", "produto", "status_final", "total_gasto_cliente"
@@ -318,3 +319,38 @@ SELECT id_pedido, count(*) AS parcelas, min(data_processamento) AS primeira, max
          / (count(*) - 1) AS dias_entre_parcelas
 FROM {_PAYMENTS_SQL} GROUP BY id_pedido HAVING count(*) >= 2
 """
+
+
+def late_by_method(pedidos: DataFrame, pagamentos: DataFrame, days: int = 30) -> DataFrame:
+    """Per payment method and processing month (UTC): payments, those of orders without a known
+    date, those processed more than ``days`` days after their order, and the longest such delay."""
+    pays = distinct_payments(pagamentos, ["id_pedido", "data_processamento", "forma_pagamento"])
+    orders = distinct_orders(pedidos, ["data_criacao"]).select("id_pedido", utc_date("data_criacao").alias("_ordered"))
+    processed = utc_date("data_processamento")
+    delay = F.datediff(processed, F.col("_ordered"))
+    joined = pays.join(orders, "id_pedido", "left").select("forma_pagamento", month_text(processed).alias("mes"), delay.alias("_days"))
+    late = F.when(F.col("_days") > days, F.col("_days"))
+    groups = joined.groupBy("forma_pagamento", "mes").agg(
+        F.count(F.lit(1)).alias("pagamentos"),
+        (F.count(F.lit(1)) - F.count("_days")).alias("sem_data"),
+        F.count(late).alias("atrasados"),
+        F.max(late).alias("maior_atraso"),
+    )
+    share = F.try_divide(F.col("atrasados").cast("double"), F.col("pagamentos") - F.col("sem_data"))
+    return groups.select("forma_pagamento", "mes", "pagamentos", "sem_data", "atrasados", share.alias("taxa_atraso"), "maior_atraso")
+
+
+def late_payments(spark: SparkSession, base: str) -> DataFrame:
+    return late_by_method(load(spark, base, "pedidos"), load(spark, base, "pagamentos"))
+
+
+LATE_PAYMENTS_SQL = f"""
+WITH x AS (SELECT p.forma_pagamento, CAST(timezone('UTC', p.data_processamento) AS DATE) AS d,
+                  CAST(timezone('UTC', p.data_processamento) AS DATE) - CAST(timezone('UTC', o.data_criacao) AS DATE) AS days
+           FROM {_PAYMENTS_SQL} p LEFT JOIN (SELECT DISTINCT id_pedido, data_criacao FROM pedidos) o ON p.id_pedido = o.id_pedido)
+SELECT forma_pagamento, strftime(d, '%Y-%m') AS mes, count(*) AS pagamentos, count(*) - count(days) AS sem_data,
+       count(*) FILTER (WHERE days > 30) AS atrasados,
+       CASE WHEN count(days) > 0 THEN count(*) FILTER (WHERE days > 30) / count(days) END AS taxa_atraso,
+       CAST(max(days) FILTER (WHERE days > 30) AS INT) AS maior_atraso
+FROM x GROUP BY ALL
+"""

@@ -19,11 +19,11 @@ _PROFILES_SQL = "(SELECT DISTINCT * FROM perfis)"
 
 def audience(perfis: DataFrame, asset: str = "FIIs", interests: Sequence[str] = ("Livros", "Economia")) -> DataFrame:
     """Holders of ``asset`` who list any of ``interests`` exactly (case and accents matter)."""
-    people = distinct_by_key(perfis, ["id"], ["nome", "interesses", "carteira_investimentos"])
     wanted = list(interests)
     has_asset = F.coalesce(F.map_contains_key("carteira_investimentos", F.lit(asset)), F.lit(False))
     has_interest = F.coalesce(F.exists("interesses", lambda x: x.isin(wanted)), F.lit(False))
-    kept = people.where(has_asset & has_interest)
+    # Copies are identical, so filtering before they are removed keeps the same people.
+    kept = distinct_by_key(perfis.where(has_asset & has_interest), ["id"], ["nome", "interesses", "carteira_investimentos"])
     return kept.select(
         "id", "nome", F.lit(asset).alias("ativo"),
         F.element_at("carteira_investimentos", F.lit(asset)).alias("valor"), "interesses",

@@ -4,12 +4,14 @@ rows to an external writer one connection per partition.
 
 from __future__ import annotations
 
+import io
 import json
-import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from vitrine.sources.files import write_table, write_text_lines
@@ -87,45 +89,78 @@ def deliver_per_partition(
     df.foreachPartition(run)
 
 
+def _file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path on it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", location))
+
+
 class KeyedFileConnection:
-    """A keyed JSON-file target, one file per partition, replaced atomically on commit.
+    """One file of a keyed JSON-lines target, in the order of ``key``.
 
-    Rows are kept by ``key`` (a later row replaces an earlier one with the same key). On
-    commit the partition's file is written under a temporary name and renamed over the
-    final name, so a retried task replaces its earlier attempt instead of adding to it.
-    The folder must be shared by all executors.
+    Rows must arrive in that order. They are merged with the file's earlier contents as they
+    come, a new row taking the place of an earlier one with its key, so no file is ever held
+    in memory. The merged file is written under a temporary name and takes the final name on
+    commit: an attempt that fails changes nothing, and a repeated one changes nothing more.
     """
 
-    def __init__(self, folder: str, partition_id: int, key: str):
-        self.folder = folder
-        self.partition_id = partition_id
-        self.key = key
-        self.rows: dict = {}
+    def __init__(self, folder: str, number: int, key: str):
+        self.files, root = _file_system(folder)
+        self.key, self.final = key, f"{root}/part-{number:05d}.json"
+        self.temporary = f"{root}/.part-{number:05d}-{uuid.uuid4().hex}"
+        self.out = self.files.open_output_stream(self.temporary)
+        self.earlier = self._earlier_rows()
+        self.next = next(self.earlier, None)
+
+    def _earlier_rows(self) -> Iterator[tuple[str, bytes]]:
+        if self.files.get_file_info(self.final).type == fs.FileType.File:
+            with self.files.open_input_file(self.final) as file:
+                for line in io.BufferedReader(file):
+                    yield json.loads(line)[self.key], line
+
+    def _copy_earlier(self, upto: str | None = None) -> None:
+        """Write earlier rows before ``upto``, and skip the one with that key."""
+        while self.next and (upto is None or self.next[0] < upto):
+            self.out.write(self.next[1])
+            self.next = next(self.earlier, None)
+        if self.next and self.next[0] == upto:
+            self.next = next(self.earlier, None)
 
     def upsert(self, rows: list[dict]) -> None:
-        for r in rows:
-            self.rows[r[self.key]] = r
+        for row in rows:
+            self._copy_earlier(row[self.key])
+            self.out.write((json.dumps(row, default=str, ensure_ascii=False) + "\n").encode())
 
     def commit(self) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"part-{self.partition_id:05d}.json")
-        tmp = os.path.join(self.folder, f".tmp-{self.partition_id:05d}-{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for r in self.rows.values():
-                fh.write(json.dumps(r, default=str, ensure_ascii=False) + "\n")
-        os.replace(tmp, final)
+        self._copy_earlier()
+        self.out.close()
+        self.files.move(self.temporary, self.final)
+        self.temporary = None
 
     def close(self) -> None:
-        self.rows = {}
-
+        """Remove what a failed attempt has written."""
+        self.out.close()
+        if self.temporary:
+            self.files.delete_file(self.temporary)
 
-def keyed_file_target(folder: str, key: str) -> Callable[[int], Connection]:
-    """A connection factory for :class:`KeyedFileConnection` writing under ``folder``."""
 
-    def open_connection(partition_id: int) -> Connection:
-        return KeyedFileConnection(folder, partition_id, key)
+def deliver_to_keyed_files(df: DataFrame, folder: str, key: str, files: int = 8) -> None:
+    """Deliver ``df`` to a keyed file target, creating it with ``files`` files if it is new.
 
-    return open_connection
+    The file of a row follows from its key and the number of files, which is stored with the
+    target. So a later delivery, however partitioned, finds every row again. ``key`` is a text
+    column without NULL, and each key occurs once in ``df``.
+    """
+    system, root = _file_system(folder)
+    layout = f"{root}/_layout.json"
+    if system.get_file_info(layout).type == fs.FileType.File:
+        with system.open_input_file(layout) as file:
+            files = json.loads(file.read())["files"]
+    else:
+        system.create_dir(root, recursive=True)
+        with system.open_output_stream(layout) as file:
+            file.write(json.dumps({"files": files}).encode())
+    placed = df.repartition(files, key).sortWithinPartitions(key)
+    deliver_per_partition(placed, lambda number: KeyedFileConnection(folder, number, key))
 
 
 def read_keyed_file_target(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -135,4 +170,3 @@ def read_keyed_file_target(spark: SparkSession, folder: str, schema) -> DataFram
     them as strings in ``schema`` and cast.
     """
     return spark.read.schema(schema).json(f"{folder.rstrip('/')}/part-*.json")
-

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.operators.dedup import distinct_by_key
 from vitrine.sources import schemas
 
 
@@ -28,11 +27,12 @@ def fraud_alerts(payments: DataFrame, orders: DataFrame) -> DataFrame:
     ).select(
         "id_pedido", "data_processamento", "valor_pagamento", F.col("avaliacao_fraude.score").alias("score")
     )
-    risky = risky.dropDuplicates(["id_pedido", "data_processamento"])
-    lookup = distinct_by_key(orders, ["id_pedido"], ["id_cliente", "uf"])
-    return risky.join(lookup, "id_pedido", "left").select(
+    # Copies of an order give copies of an alert, which go with the re-delivered ones: the
+    # orders table itself is never de-duplicated.
+    alerts = risky.join(orders.select("id_pedido", "id_cliente", "uf"), "id_pedido", "left").select(
         "id_pedido", "data_processamento", "valor_pagamento", "score", "id_cliente", "uf"
     )
+    return alerts.dropDuplicates(["id_pedido", "data_processamento"])
 
 
 def start_fraud_alerts(

@@ -1,10 +1,13 @@
-"""Merging batches of payment events into a per-order payment table.
+"""Merging batches of payment events into a table with one row per order.
 
-The table of record holds distinct payment events keyed by (id_pedido, data_processamento);
-merging a batch appends only events not already there, so a re-delivered batch changes
-nothing and batches may come in any order. The per-order summary is a pure function of
-that set of events: amount paid, number of payments, latest processing time and status,
-and whether any payment was flagged as fraud.
+Each row keeps the distinct payments of its order beside their summary: amount paid, number
+of payments, latest processing time and status, and whether any payment was flagged as fraud.
+A batch is merged by order id, so a payment that is already there changes nothing, and
+batches may come repeatedly and in any order.
+
+Every merge writes a new version of the table next to the last one, which readers use until
+the new one is complete. A merge that fails leaves the table as it was. Old versions may be
+removed once nobody reads them.
 """
 
 from __future__ import annotations
@@ -14,53 +17,48 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY
 
-EVENT_KEY = ["id_pedido", "data_processamento"]
-EVENT_COLUMNS = ["id_pedido", "data_processamento", "valor_pagamento", "status", "fraude"]
+SUMMARY = ["id_pedido", "amount_paid", "payments", "last_processed", "last_status", "any_fraud"]
 
 
-def _events(batch: DataFrame) -> DataFrame:
-    cols = batch.columns
-    fraud = F.col("avaliacao_fraude.fraude") if "avaliacao_fraude" in cols else F.col("fraude")
-    return batch.select(
-        "id_pedido", "data_processamento", "valor_pagamento", "status", fraud.alias("fraude")
-    ).distinct()
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the complete versions of ``table``, on any file system Spark reaches."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().getParent().getName().split("-")[1]) for f in found)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def merge_payment_batch(spark: SparkSession, batch: DataFrame, events_path: str) -> None:
-    """Merge one batch of payment events into the event table at ``events_path``.
-
-    Only events whose key is not yet in the table are appended (a left anti join on the
-    key, which reads only the key columns of the table), so applying a batch twice, or
-    batches in any order, leaves the same set of events.
-    """
-    new = _events(batch)
-    if _table_exists(spark, events_path):
-        known = spark.read.parquet(events_path).select(*EVENT_KEY)
-        new = new.join(known, EVENT_KEY, "left_anti")
-    new.write.mode("append").parquet(events_path)
-
-
-def order_payment_summary(events: DataFrame) -> DataFrame:
-    """One row per order: amount paid, payments, latest processing time and status, any fraud."""
-    latest = F.max(F.struct(F.col("data_processamento").alias("t"), F.col("status").alias("s")))
-    return events.groupBy("id_pedido").agg(
-        F.sum("valor_pagamento").cast(MONEY).alias("amount_paid"),
-        F.count(F.lit(1)).alias("payments"),
-        latest.alias("_latest"),
-        F.max("fraude").alias("any_fraud"),
-    ).select(
-        "id_pedido", "amount_paid", "payments",
-        F.col("_latest.t").alias("last_processed"), F.col("_latest.s").alias("last_status"), "any_fraud",
+def payments_by_order(events: DataFrame) -> DataFrame:
+    """``id_pedido`` and its distinct payments, oldest first."""
+    payment = F.struct(
+        F.col("data_processamento").alias("processed"), F.col("valor_pagamento").alias("amount"), "status",
+        F.col("avaliacao_fraude.fraude").alias("fraud"),
+    )
+    return events.groupBy("id_pedido").agg(F.sort_array(F.collect_set(payment)).alias("_payments"))
+
+
+def summarised(orders: DataFrame) -> DataFrame:
+    """Add the summary of each order's payments."""
+    latest = F.element_at("_payments", -1)
+    amount = F.aggregate("_payments", F.lit(0).cast(MONEY), lambda total, p: (total + F.coalesce(p["amount"], F.lit(0))).cast(MONEY))
+    return orders.select(
+        "id_pedido", amount.alias("amount_paid"), F.size("_payments").cast("long").alias("payments"),
+        latest["processed"].alias("last_processed"), latest["status"].alias("last_status"),
+        F.array_max("_payments.fraud").alias("any_fraud"), "_payments",
     )
 
 
-def payment_table(spark: SparkSession, events_path: str) -> DataFrame:
-    """The per-order summary over the merged events."""
-    return order_payment_summary(spark.read.parquet(events_path))
+def merge_payment_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Merge one batch of payment events into the per-order table at ``table``."""
+    versions, orders = _versions(spark, table), payments_by_order(batch)
+    if versions:
+        known = spark.read.parquet(f"{table.rstrip('/')}/version-{versions[-1]}").select("id_pedido", "_payments")
+        both = known.unionByName(orders).groupBy("id_pedido").agg(F.flatten(F.collect_list("_payments")).alias("_payments"))
+        orders = both.withColumn("_payments", F.sort_array(F.array_distinct("_payments")))
+    number = versions[-1] + 1 if versions else 0
+    summarised(orders).write.mode("overwrite").parquet(f"{table.rstrip('/')}/version-{number}")
+
+
+def payment_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table as the last complete merge left it, one row per order."""
+    return spark.read.parquet(f"{table.rstrip('/')}/version-{_versions(spark, table)[-1]}").select(*SUMMARY)
