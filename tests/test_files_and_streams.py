@@ -13,11 +13,12 @@ from tests.compare import rows_match
 from tests.conftest import scale_dir
 from vitrine.plans import order_exports
 from vitrine.plans._common import ORDER_COLUMNS, distinct_orders
-from vitrine.sources import schemas
+from vitrine.sources import compaction, schemas
 from vitrine.sources.files import write_text_lines
 from vitrine.sources.sinks import KeyedFileConnection, deliver_to_keyed_files, read_keyed_file_target
 from vitrine.sources.tables import load
-from vitrine.streaming import fraud_alerts, orders as order_streams, payment_merge
+from vitrine.sources.versions import read_latest
+from vitrine.streaming import fraud_alerts, orders as order_streams, payment_merge, unpaid_orders
 
 UTC = dt.timezone.utc
 
@@ -128,7 +129,7 @@ def test_streaming_ingest_and_revenue_restart(spark, tmp_path):
         order_streams.start_revenue_by_state(spark, inbox, revenue, str(tmp_path / "cp2")).awaitTermination()
     ids = sorted(r.id_pedido for r in spark.read.parquet(table).collect())
     assert ids == ["id-1", "id-2", "id-3", "id-4", "id-5"]
-    got = sorted((r.uf, r.dia, r.pedidos, r.receita) for r in spark.read.parquet(revenue).collect())
+    got = sorted((r.uf, r.dia, r.pedidos, r.receita) for r in read_latest(spark, revenue).collect())
     assert got == [("RJ", dt.date(2025, 3, 2), 1, Decimal("20.00")), ("SP", dt.date(2025, 3, 1), 3, Decimal("40.00"))]
 
 
@@ -152,3 +153,24 @@ def test_text_lines_join_fields_and_blank_nulls(spark, tmp_path):
     df = spark.createDataFrame([("a", 1, None), (None, None, "z")], "x string, y int, w string")
     write_text_lines(df, str(tmp_path / "t"), ";")
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "t")).collect()) == [";;z", "a;1;"]
+
+
+def test_compaction_keeps_rows_and_is_stable(spark, tmp_path):
+    data = [("2025-01", i % 50) for i in range(600)] + [(None, 1), ("2025-02", 2)]
+    spark.createDataFrame(data, "mes string, v int").repartition(9).write.partitionBy("mes").parquet(f"{tmp_path}/0")
+    first = {r.mes: r for r in compaction.compact_months(spark, f"{tmp_path}/0", f"{tmp_path}/1", 1500).collect()}
+    assert {m: r.linhas for m, r in first.items()} == {"2025-01": 600, "2025-02": 1, None: 1}
+    assert first["2025-01"].arquivos_antes == 9 and 1 < first["2025-01"].arquivos_depois < 9 and first[None].arquivos_depois == 1
+    second = compaction.compact_months(spark, f"{tmp_path}/1", f"{tmp_path}/2", 1500).collect()
+    assert all(r.arquivos_antes == r.arquivos_depois for r in second)
+    back = spark.read.schema("v int, mes string").parquet(f"{tmp_path}/2")
+    assert sorted(((r.mes, r.v) for r in back.collect()), key=str) == sorted(data, key=str)
+
+
+def test_late_payment_takes_order_off_the_list(spark):
+    at = lambda d, h=12: dt.datetime(2025, 3, d, h, 0, 0, 123456, tzinfo=UTC)
+    orders = spark.createDataFrame([_order(i, "SP", d) for i, d in ((1, 1), (1, 1), (2, 1), (3, 2), (4, 9))], schemas.ORDERS)
+    pays = [("id-1", at(4)), ("id-3", at(6)), ("zz", at(11))]
+    open_ids = lambda rows: sorted(r.id_pedido for r in unpaid_orders.unpaid_orders(orders, spark.createDataFrame(rows, "id_pedido string, data_processamento timestamp")).collect())
+    assert open_ids(pays) == ["id-2", "id-3"]
+    assert open_ids([*pays, ("id-2", at(3))]) == ["id-3"]

@@ -20,13 +20,13 @@ _DUCK_DAY = "CAST(timezone('UTC', data_criacao) AS DATE)"
 _DUCK_TOTAL = "CAST(valor_unitario * quantidade AS DECIMAL(38,2))"
 
 
-def register_orders(spark: SparkSession, base: str, view: str = "pedidos") -> None:
-    """Register the orders table as a session view named ``view``."""
+def register_orders(spark: SparkSession, base: str, view: str = "vitrine_pedidos") -> None:
+    """Register the orders table as a session view named ``view``, a name that callers' own views won't have."""
     load(spark, base, "pedidos").createOrReplaceTempView(view)
 
 
 YEARLY_REVENUE_ROLLUP_SPARK = f"""
-WITH o AS (SELECT DISTINCT id_pedido, data_criacao, valor_unitario, quantidade FROM pedidos)
+WITH o AS (SELECT DISTINCT id_pedido, data_criacao, valor_unitario, quantidade FROM vitrine_pedidos)
 SELECT CAST(year({UTC_DAY}) AS INT) AS ano, CAST(grouping_id() AS INT) AS nivel,
        CAST(sum({_TOTAL}) AS DECIMAL(38,2)) AS receita, count(*) AS pedidos
 FROM o GROUP BY ROLLUP (ano)
@@ -47,7 +47,7 @@ FROM o GROUP BY ROLLUP (year({_DUCK_DAY}))
 """
 
 STATE_YEAR_REVENUE_CUBE_SPARK = f"""
-WITH o AS (SELECT DISTINCT id_pedido, uf, data_criacao, valor_unitario, quantidade FROM pedidos)
+WITH o AS (SELECT DISTINCT id_pedido, uf, data_criacao, valor_unitario, quantidade FROM vitrine_pedidos)
 SELECT uf, CAST(year({UTC_DAY}) AS INT) AS ano, CAST(grouping_id() AS INT) AS nivel,
        CAST(sum({_TOTAL}) AS DECIMAL(38,2)) AS receita, count(*) AS pedidos
 FROM o GROUP BY CUBE (uf, ano)
@@ -81,7 +81,7 @@ FROM o GROUP BY CUBE (uf, year({_DUCK_DAY}))
 ORDER_RANK_AND_CHANGE_SPARK = f"""
 WITH distinct_orders AS (
   SELECT DISTINCT id_pedido, id_cliente, data_criacao, {_TOTAL} AS valor_total
-  FROM pedidos WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL
+  FROM vitrine_pedidos WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL
 ),
 orders AS (
   SELECT /*+ REPARTITION(id_cliente, faixa) */ *, floor(unix_micros(data_criacao) / 60000000) AS faixa
@@ -137,7 +137,7 @@ FROM w
 """
 
 ORDERS_IN_STATE_AND_DATES_SPARK = """
-SELECT DISTINCT id_pedido, produto, data_criacao, id_cliente FROM pedidos
+SELECT DISTINCT id_pedido, produto, data_criacao, id_cliente FROM vitrine_pedidos
 WHERE uf = :uf AND data_criacao >= :start_ts AND data_criacao < :end_ts
 """
 
@@ -169,7 +169,7 @@ WHERE uf = 'MG' AND {_DUCK_DAY} BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'
 
 REVENUE_PER_STATE_SPARK = f"""
 SELECT uf, count(*) AS pedidos, CAST(sum({_TOTAL}) AS DECIMAL(38,2)) AS receita
-FROM (SELECT DISTINCT id_pedido, uf, valor_unitario, quantidade FROM pedidos) GROUP BY uf
+FROM (SELECT DISTINCT id_pedido, uf, valor_unitario, quantidade FROM vitrine_pedidos) GROUP BY uf
 """
 
 
@@ -179,7 +179,7 @@ def shared_view_query(spark: SparkSession, base: str, view: str = "receita_por_u
     Session views are private to their session; a global view lives in ``global_temp`` and
     every session of the application can read it.
     """
-    load(spark, base, "pedidos").createOrReplaceTempView("pedidos")
+    register_orders(spark, base)
     spark.sql(REVENUE_PER_STATE_SPARK).createOrReplaceGlobalTempView(view)
     other = spark.newSession()
     return other.sql("SELECT uf, pedidos, receita FROM IDENTIFIER(:name)", args={"name": f"global_temp.{view}"})

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.functions.dates import utc_date
 from vitrine.functions.money import MONEY, line_total
 from vitrine.sources import schemas
+from vitrine.sources.versions import write_version
 
 
 def order_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,9 +55,9 @@ def start_revenue_by_state(
 ) -> StreamingQuery:
     """Maintain daily revenue and order counts per state in the Parquet ``table``.
 
-    Aggregates live in the checkpoint's state store; each batch rewrites the result table
-    from the complete aggregate, so a late order updates its own day and a replayed batch
-    writes the same table again. The result has one row per (state, day), so its size
+    Aggregates live in the checkpoint's state store; each batch writes the complete aggregate
+    as a version of its own (read it with ``vitrine.sources.versions.read_latest``), so a late
+    order updates its own day, a replayed batch replaces itself, and readers always find a table. The result has one row per (state, day), so its size
     follows the calendar, not the number of orders.
     """
     orders = distinct_order_stream(order_file_stream(spark, source))
@@ -66,7 +67,7 @@ def start_revenue_by_state(
     )
 
     def replace_table(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_version(batch, table, epoch_id)
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(replace_table).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,9 +5,8 @@ of payments, latest processing time and status, and whether any payment was flag
 A batch is merged by order id, so a payment that is already there changes nothing, and
 batches may come repeatedly and in any order.
 
-Every merge writes a new version of the table next to the last one, which readers use until
-the new one is complete. A merge that fails leaves the table as it was. Old versions may be
-removed once nobody reads them.
+Every merge writes a new version of the table (see ``vitrine.sources.versions``), so a merge
+that fails leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -16,18 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY
+from vitrine.sources.versions import complete_versions, read_latest, write_version
 
 SUMMARY = ["id_pedido", "amount_paid", "payments", "last_processed", "last_status", "any_fraud"]
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the complete versions of ``table``, on any file system Spark reaches."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/version-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(int(f.getPath().getParent().getName().split("-")[1]) for f in found)
-
-
 def payments_by_order(events: DataFrame) -> DataFrame:
     """``id_pedido`` and its distinct payments, oldest first."""
     payment = F.struct(
@@ -50,15 +42,14 @@ def summarised(orders: DataFrame) -> DataFrame:
 
 def merge_payment_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge one batch of payment events into the per-order table at ``table``."""
-    versions, orders = _versions(spark, table), payments_by_order(batch)
+    versions, orders = complete_versions(spark, table), payments_by_order(batch)
     if versions:
-        known = spark.read.parquet(f"{table.rstrip('/')}/version-{versions[-1]}").select("id_pedido", "_payments")
+        known = read_latest(spark, table).select("id_pedido", "_payments")
         both = known.unionByName(orders).groupBy("id_pedido").agg(F.flatten(F.collect_list("_payments")).alias("_payments"))
         orders = both.withColumn("_payments", F.sort_array(F.array_distinct("_payments")))
-    number = versions[-1] + 1 if versions else 0
-    summarised(orders).write.mode("overwrite").parquet(f"{table.rstrip('/')}/version-{number}")
+    write_version(summarised(orders), table, versions[-1] + 1 if versions else 0)
 
 
 def payment_table(spark: SparkSession, table: str) -> DataFrame:
     """The table as the last complete merge left it, one row per order."""
-    return spark.read.parquet(f"{table.rstrip('/')}/version-{_versions(spark, table)[-1]}").select(*SUMMARY)
+    return read_latest(spark, table).select(*SUMMARY)
