@@ -61,7 +61,7 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest", fan_in: int = 8) -
     rows = digest_rows(docs)
     has_id = F.col("doc_id").isNotNull() if keep == "largest" else F.col("doc_id").isNull()
     leaves = merge_runs(rows.select("run", *_TEXT, F.struct(has_id.alias("rank"), "doc_id").alias("pick"), F.lit(1).cast("long").alias("copies")), keep)
-    runs, merged = rows.rdd.getNumPartitions(), leaves
+    runs, merged = (rows.agg(F.max("run")).first()[0] or 0) + 1, leaves
     while runs > 1:
         merged = merge_runs(merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")), keep)
         runs = -(-runs // fan_in)
