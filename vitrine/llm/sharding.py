@@ -72,7 +72,7 @@ def assign_shards(docs: DataFrame, shards: int, name: str = "shard") -> DataFram
     firsts = shard_rows(docs, shards).where("shard > 0").groupBy("shard").agg(F.min("doc_id").alias("first"))
     cuts = [r for r in firsts.collect() if r["first"] is not None]
     passed = [F.when(F.col("doc_id") >= F.lit(r["first"]), F.lit(r["shard"])) for r in cuts]
-    return docs.withColumn(name, F.greatest(F.lit(0), F.lit(0), *passed))
+    return docs.withColumn(name, F.array_max(F.array(F.lit(0), *passed)))
 
 
 def document_shards(spark: SparkSession, base: str, shards: int = 24) -> DataFrame:
