@@ -72,7 +72,7 @@ def test_quality_score_is_a_sparse_dot_product():
 
 
 def test_nearest_examples_are_exact():
-    """Block bounds must not hide a nearer example: compare with all cosines."""
+    """Neighbours found through common and rare terms together: compare with all cosines."""
     rng = random.Random(6)
     sample = []
     for i in range(700):
@@ -80,7 +80,7 @@ def test_nearest_examples_are_exact():
         words = [f"{'tox' if label and rng.random() < 0.5 else 'all'}word{rng.randrange(12)}" for _ in range(rng.randint(2, 9))]
         sample.append((" ".join([*words, f"own{i}"]), label, i))
     index = toxicity.NeighbourIndex(sample, neighbours=5, least_z=0.5)
-    assert index.blocks > 5 and len(index.terms) > 10
+    assert 5 < len(index.rows) < len(index.terms) and len(index.weight) > 10
     every = np.zeros((len(index.labels), len(index.terms)))
     place = {i: k for k, i in enumerate(index.ids)}
     for text, _, i in sample:
@@ -95,6 +95,19 @@ def test_nearest_examples_are_exact():
         assert np.allclose(every[found][:, terms] @ weights, cosines)
 
 
+def test_rare_words_find_their_examples():
+    """Words of a few examples count, however little they tell about a class."""
+    rng = random.Random(7)
+    sample = [(invented_text(rng, 30) + (" zorgplim" if i % 2 else ""), i % 2, i) for i in range(600)]
+    # Made-up insults: one in at most eight toxic examples, one in a single example of another language.
+    sample += [(invented_text(rng, 30) + " quorvex", 1, 1000 + i) for i in range(8)] + [("wumpf schlorg nerbel drazz", 1, 2000)]
+    index = toxicity.NeighbourIndex(sample)
+    _, examples, cosines = index.score("wumpf schlorg nerbel drazz")
+    assert index.ids[examples[0]] == 2000 and cosines[0] == pytest.approx(1)
+    score, examples, _ = index.score("quorvex")
+    assert {index.ids[e] for e in examples} == {i for i in index.ids if 1000 <= i < 1008} and len(examples) > 3 and score > 0.7
+
+
 def test_gradients():
     """Backpropagation against finite differences."""
     rng = np.random.default_rng(0)

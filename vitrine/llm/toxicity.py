@@ -1,13 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents becomes an inverted index. Its terms are words and
-beginnings of words that are clearly more, or less, frequent in one class, so that a few
-insults in a long text are not outweighed by everything else it says. A document's
-neighbours are the examples with the largest TF-IDF cosine over these terms.
+A bounded sample of labelled documents becomes an inverted index of all its words and
+beginnings of words. A document's neighbours are the examples with the largest TF-IDF cosine.
+Terms that are clearly more, or less, frequent in one class weigh most, so that a few insults
+in a long text are not outweighed by everything else it says; no term weighs nothing, so rare
+words count too, and a copy of an example always finds it.
 
-The search is exact. Examples lie in blocks, and for each term the index keeps its largest
-weight per block. These give an upper bound for every example of a block; blocks are read
-from the largest bound down, until no other can hold a nearer neighbour.
+The search is exact: each document is compared with every example that shares a term with it.
 
 Neighbours vote with more weight the nearer they are. How often documents with such a vote
 are toxic, measured on the sample itself with each example left out in turn, is the score.
@@ -55,97 +54,92 @@ def without_copies(sample: list[tuple[str, int, object]]) -> list[tuple[str, int
     return out
 
 
-def telling_terms(counts: list[Counter], labels: np.ndarray, most: int, least_z: float, least_share: float = 0.005) -> list[str]:
-    """The terms whose share of documents differs most between the classes, measured in
-    standard errors, among those that stand in at least ``least_share`` of one class."""
-    in_class = [Counter(), Counter()]
-    for terms, label in zip(counts, labels):
-        in_class[label].update(terms.keys())
-    sizes = [max(1, int((labels == c).sum())) for c in (0, 1)]
-    found = []
-    for term in in_class[0].keys() | in_class[1].keys():
-        zeros, ones = in_class[0][term], in_class[1][term]
-        share = (zeros + ones) / sum(sizes)
-        error = np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) or 1.0
-        z = abs(ones / sizes[1] - zeros / sizes[0]) / error
-        common = max(zeros / sizes[0], ones / sizes[1]) >= least_share and zeros + ones > 2
-        if common and z >= least_z:
-            found.append((-z, term))
-    return [term for _, term in sorted(found)[:most]]
+def class_contrast(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How much the share of documents with a term differs between two classes, in standard
+    errors. ``seen`` counts these documents by class and term, ``sizes`` all of a class."""
+    sizes = np.maximum(sizes, 1)
+    share = seen.sum(axis=0) / sizes.sum()
+    error = np.sqrt(share * (1 - share) * (1 / sizes).sum())
+    return np.abs(seen[1] / sizes[1] - seen[0] / sizes[0]) / np.where(error > 0, error, 1)
 
 
 class NeighbourIndex:
-    """Labelled examples by term, in blocks with the largest weight of each term."""
+    """Labelled examples by term. A term weighs in full if its classes differ by ``least_z``
+    standard errors, else in proportion, but never less than ``LEAST_WEIGHT``."""
 
-    BLOCK = 64
+    LEAST_WEIGHT = 0.02
+    # Terms in more than this share of the examples have a row with a weight for every example.
+    COMMON = 1 / 8
 
-    def __init__(self, sample: list[tuple[str, int, object]], neighbours: int = 15, most_terms: int = 4096, least_z: float = 5.0):
+    def __init__(self, sample: list[tuple[str, int, object]], neighbours: int = 15, least_z: float = 5.0):
         sample = without_copies(sample)
-        counts = [Counter(t for w in _WORD.findall(text.lower()) for t in word_terms(w)) for text, _, _ in sample]
-        labels = np.array([label for _, label, _ in sample], np.int64)
-        terms = telling_terms(counts, labels, most_terms, least_z)
-        self.neighbours, self.terms = neighbours, {t: i for i, t in enumerate(terms)}
-        seen = Counter(t for c in counts for t in c.keys() & self.terms.keys())
-        self.idf = np.array([np.log((1 + len(sample)) / seen[t]) for t in terms], np.float64)
-        vectors = [self._vector({self.terms[t]: n for t, n in c.items() if t in self.terms}) for c in counts]
-        # Examples with the same strongest term share blocks, which makes bounds tight.
-        order = sorted(range(len(sample)), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])] if len(vectors[i][0]) else -1, i))
-        vectors = [vectors[i] for i in order]
-        self.labels, self.ids = labels[order], [sample[i][2] for i in order]
-
-        self.blocks = max(1, -(-len(sample) // self.BLOCK))
-        term = np.concatenate([v[0] for v in vectors] or [np.empty(0, np.int64)])
-        example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
-        weight = np.concatenate([v[1] for v in vectors] or [np.empty(0)])
-        by_term = np.lexsort((example, term))
+        self.neighbours, self.ids = neighbours, [i for _, _, i in sample]
+        self.labels = np.array([label for _, label, _ in sample], np.int64)
+        words = sorted({w for text, _, _ in sample for w in _WORD.findall(text.lower())})
+        self.terms = {t: i for i, t in enumerate(dict.fromkeys(t for w in words for t in word_terms(w)))}
+        self._known: dict[str, np.ndarray] = {}
+        counts = [self._counts(text) for text, _, _ in sample]
+        self._known = {}
+
+        term = np.concatenate([c[0] for c in counts] or [np.empty(0, np.int32)])
+        example = np.repeat(np.arange(len(sample), dtype=np.int32), [len(c[0]) for c in counts])
+        seen = np.array([np.bincount(term[self.labels[example] == c], minlength=len(self.terms)) for c in (0, 1)])
+        contrast = class_contrast(seen, np.bincount(self.labels, minlength=2))
+        self.worth = np.log((1 + len(sample)) / seen.sum(axis=0)) * np.clip(contrast / least_z, self.LEAST_WEIGHT, 1)
+        vectors = [self._vector(*c) for c in counts]
+        weight = np.concatenate([v[1] for v in vectors] or [np.empty(0)]).astype(np.float32)
+
+        common = np.flatnonzero(seen.sum(axis=0) > self.COMMON * len(sample))
+        self.row = np.full(len(self.terms), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(sample)), np.float32)
+        in_row = self.row[term] >= 0
+        self.rows[self.row[term[in_row]], example[in_row]] = weight[in_row]
+        term, example, weight = term[~in_row], example[~in_row], weight[~in_row]
+        by_term = np.argsort(term, kind="stable")
         self.example, self.weight = example[by_term], weight[by_term]
-        cell = term * self.blocks + example // self.BLOCK
-        self.starts = np.searchsorted(cell[by_term], np.arange(len(terms) * self.blocks + 1))
-        self.largest = np.zeros(len(terms) * self.blocks)
-        np.maximum.at(self.largest, cell, weight)
-        self.largest = self.largest.reshape(len(terms), self.blocks)
-        self._known: dict[str, tuple[int, ...]] = {}
+        self.starts = np.searchsorted(term[by_term], np.arange(len(self.terms) + 1))
         self._calibrate(vectors)
 
-    def _vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def _counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The indexed terms of ``text`` and how often each occurs."""
+        known, words = self._known, Counter(_WORD.findall(text.lower()))
+        own = [np.empty(0, np.int32)]
+        for word in words:
+            if (places := known.get(word)) is None:
+                if len(known) > 500_000:
+                    known.clear()
+                places = known[word] = np.array([self.terms[t] for t in word_terms(word) if t in self.terms], np.int32)
+            own.append(places)
+        terms, where = np.unique(np.concatenate(own), return_inverse=True)
+        return terms, np.bincount(where, np.repeat([0, *words.values()], [len(o) for o in own]))
+
+    def _vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Terms and their TF-IDF weights, of length one together."""
-        terms = np.fromiter(counts.keys(), np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.worth[terms]
         return terms, weights / (np.linalg.norm(weights) or 1.0)
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        known, counts = self._known, Counter()
-        for word, n in Counter(_WORD.findall(text.lower())).items():
-            if (own := known.get(word)) is None:
-                if len(known) > 500_000:
-                    known.clear()
-                own = known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-            for term in own:
-                counts[term] += n
-        return self._vector(counts)
+        return self._vector(*self._counts(text))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The examples with the largest cosine above zero, and the cosines; not example ``but``."""
-        bounds = weights @ self.largest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[: np.count_nonzero(bounds > 0)]
-        best, cosines, read, step = np.empty(0, np.int64), np.empty(0), 0, 4
-        while read < len(order) and (len(best) < self.neighbours or bounds[order[read]] > cosines[-1]):
-            cells = (terms[:, None] * self.blocks + order[read : read + step]).ravel()
-            starts, sizes = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
-            places = np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
-            parts = self.weight[places] * np.repeat(np.repeat(weights, len(cells) // len(terms)), sizes)
-            found, where = np.unique(self.example[places], return_inverse=True)
-            scores = np.bincount(where, parts)
-            scores, found = scores[found != but], found[found != but]
-            best, cosines = np.r_[best, found], np.r_[cosines, scores]
-            top = np.lexsort((best, -cosines))[: self.neighbours]
-            best, cosines, read, step = best[top], cosines[top], read + step, step * 2
-        return best, cosines
+        rows = self.row[terms]
+        starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cosines = np.bincount(self.example[places], self.weight[places] * np.repeat(weights, sizes), len(self.labels))
+        cosines = np.minimum(cosines + weights[rows >= 0].astype(np.float32) @ self.rows[rows[rows >= 0]], 1)
+        if but >= 0:
+            cosines[but] = 0
+        found = np.flatnonzero(cosines > 0)
+        if len(found) > self.neighbours:
+            found = found[cosines[found] >= np.partition(cosines[found], -self.neighbours)[-self.neighbours]]
+        found = found[np.lexsort((found, -cosines[found]))][: self.neighbours]
+        return found, cosines[found]
 
     def _vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The share of toxic neighbours, each weighed by the inverse of its distance."""
-        weights = 1 / (1.1 - np.minimum(cosines, 1))
+        weights = 1 / (1.1 - cosines)
         return float(weights @ self.labels[examples] / weights.sum()) if len(examples) else -1.0
 
     def _calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
@@ -188,7 +182,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", pe
 
     The index holds at most ``per_class`` labelled documents of each class in the training
     fold; whole texts of all documents are scored. A NULL text counts as empty. A document
-    without any telling term has no neighbours and the score that such examples have.
+    that shares no word with any example has no neighbours and the lowest score.
     Repeated rows each give a row. Other columns are ignored; an empty table gives an empty result.
     """
     index = NeighbourIndex(labelled_sample(docs, labels, label, per_class), neighbours)
