@@ -142,6 +142,15 @@ def test_page_blocks():
     assert page_blocks(None) == page_blocks("") == page_blocks("<div><!--") == []
 
 
+@pytest.mark.parametrize("unreadable", [
+    "<svg-icon name='x'></svg-icon>", "<template-x>", "<object-view/>", "<svg/>", '<svg class="a>b" />', "<svg>", "<noscript>",
+    "<svg><text>no</text></svg>", "<template><p>no</template>", "<SVG\n width='1'><title>no</title></svg >",
+])
+def test_text_after_unreadable_elements(unreadable):
+    blocks = page_blocks(f"<p>one</p>{unreadable}<p>two</p><p>three</p>")
+    assert [b.text for b in blocks] == ["one", "two", "three"]
+
+
 def test_main_text_of_new_layouts(spark):
     rng = random.Random(8)
     sentences = [invented_text(rng, rng.randint(1, 60)).strip() for _ in range(300)]

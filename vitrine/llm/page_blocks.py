@@ -17,10 +17,12 @@ _NEVER_OPEN = frozenset(["hr"])
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _HOLDS = frozenset("ul ol dl table select body".split())
 
-# Comments and elements without readable text as a whole; otherwise one tag.
+# Comments and elements without readable text as a whole; otherwise one tag. As in browsers,
+# only plain-text elements run to the end of the page when their end tag is missing.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(template|noscript|svg|object)(?=[\s/>])(?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+(?<!/)>.*?</\2\s*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -78,13 +80,13 @@ def page_blocks(html: str | None) -> list[Block]:
     for m in _MARKUP.finditer(html):
         add(html[at : m.start()])
         at = m.end()
-        if not (tag := m[3]):
+        if not (tag := m[4]):
             continue
         tag = tag.lower()
         if tag in BLOCK_TAGS:
             end_block()
             in_link = False
-            if m[2]:
+            if m[3]:
                 close((tag,))
                 continue
             if stack and stack[-1][0] == "p":
@@ -92,9 +94,9 @@ def page_blocks(html: str | None) -> list[Block]:
             if tag in _ENDS:
                 close(_ENDS[tag], _HOLDS)
             if tag not in _NEVER_OPEN:
-                stack.append(_element(tag, m[4]))
+                stack.append(_element(tag, m[5]))
         elif tag == "a":
-            in_link = not m[2]
+            in_link = not m[3]
         elif tag == "br":
             pieces.append(" ")
     add(html[at:])
