@@ -151,6 +151,11 @@ def test_text_after_unreadable_elements(unreadable):
     assert [b.text for b in blocks] == ["one", "two", "three"]
 
 
+def test_outer_elements_count_at_any_depth():
+    inside, outside = (page_blocks(f"{start}{'<div>' * 40}<p>text") for start in ("<aside class='comments'>", ""))
+    assert (block_labeller.page_matrix(inside) != block_labeller.page_matrix(outside)).any()
+
+
 def test_main_text_of_new_layouts(spark):
     rng = random.Random(8)
     sentences = [invented_text(rng, rng.randint(1, 60)).strip() for _ in range(300)]

@@ -34,12 +34,12 @@ _path_vectors: dict[tuple, np.ndarray] = {}
 
 
 def _path_vector(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
-    """Hashed names of the 16 innermost elements, and apart from them that of the last."""
+    """Hashed names of all elements, and apart from them that of the last."""
     if (vector := _path_vectors.get(path)) is None:
         if len(_path_vectors) > 20_000:
             _path_vectors.clear()
         vector = np.zeros(NAME_BITS, np.float32)
-        for element in path[-16:]:
+        for element in path:
             for name in element:
                 vector[crc32(name.encode()) % NAME_BITS] = 1
         if path:
