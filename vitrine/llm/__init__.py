@@ -12,4 +12,7 @@ Each module holds one operator and the job that applies it to the tables of a fo
 - ``sharding``: contiguous shards of equal size.
 - ``line_dedup``: lines repeated across documents.
 - ``toxicity``: toxicity scores from the nearest labelled examples.
+- ``prefix_trie``: openings that conversations share.
+- ``spelling_variants``: words one letter apart, and their common form.
+- ``repeated_passages``: passages that stand in several places.
 """
