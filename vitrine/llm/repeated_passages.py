@@ -10,13 +10,16 @@ windows mostly share an anchor, and such a stretch of windows travels as one row
 2. Inside a bucket, stretches are sorted by an identifier of all the text they cover. Equal
    neighbours repeat as a whole.
 3. Buckets that hold different texts are refined: one stretch of each text is cut into its
-   single windows, which are sorted and compared in the same way.
+   single windows, which are put into smaller buckets by their distance from the anchor, then
+   sorted and compared in the same way.
 
-Identifiers are polynomial hashes; two texts count as equal if 128 bits agree.
+Identifiers are polynomial hashes; two texts count as equal if 96 bits agree. Rows are kept
+small and in the order of the documents, since they outnumber these by far.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -32,8 +35,11 @@ PIECE = 2**18
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_OWNER = ["owner", "owner_check"]
-_STRETCH = "anchor long, content long, known boolean, owner long, owner_check long, start int, windows int"
+# Single windows are told apart by so many distances from their anchor at a time. Fewer make
+# more rows; more let the windows around a very common passage gather in one place.
+DISTANCES = 4
+
+_STRETCH = "anchor long, content int, known boolean, start int, windows int"
 
 
 @lru_cache(maxsize=4)
@@ -69,16 +75,24 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _ranked(grams: np.ndarray) -> np.ndarray:
+    """A hash of each anchor candidate with room for its position in the low bits."""
+    mixed = (grams ^ grams >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed >> np.uint64(24) << np.uint64(24)
+
+
+def _short(ids: np.ndarray) -> np.ndarray:
+    return (ids >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def stretches(texts: list[bytes], length: int, room: int) -> tuple[np.ndarray, ...]:
     """Stretches of windows that share an anchor: text number, start, windows, anchor, content."""
     gram, data = -(-length // 2), b"".join(texts)
     hashes = TextHashes(data, room)
     grams = hashes.of_size(gram)
-    # High bits are well mixed after a multiplication; the low ones tell where the anchor is.
-    place = np.uint64(room.bit_length())
-    rank = (grams ^ grams >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> place << place
-    anchor = sliding_min(rank | np.arange(len(rank), dtype=np.uint64), length - gram + 1)
-    anchor = (anchor & np.uint64((1 << int(place)) - 1)).astype(np.int64)
+    # The first of equal anchors counts.
+    anchor = sliding_min(_ranked(grams) | np.arange(len(grams), dtype=np.uint64), length - gram + 1)
+    anchor = (anchor & np.uint64(2**24 - 1)).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     inside = text[: len(anchor)] == text[length - 1 :]
     start = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1])])
@@ -91,20 +105,20 @@ def stretches(texts: list[bytes], length: int, room: int) -> tuple[np.ndarray, .
     return text[start], start - first, stop - start, grams[anchor], content
 
 
-def _rows(anchor, content, owners, start, windows) -> pa.RecordBatch:
+def _rows(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """Stretches as rows. Of equal ones in a batch, only the first stays in their common
     bucket, so a text in a third of all documents doesn't fill it; the others are known to
     repeat and are spread over buckets of their own."""
+    row, start, windows, anchor, content = (np.concatenate(c) for c in zip(*found))
     order = np.lexsort((content, anchor))
-    a, c = anchor[order], content[order]
-    again = np.r_[False, (a[1:] == a[:-1]) & (c[1:] == c[:-1])] if len(a) else np.empty(0, bool)
-    known = again | np.r_[again[1:], False] if len(a) else again
-    count = np.arange(len(a))
-    count = count - np.maximum.accumulate(np.where(again, 0, count)) if len(a) else count
-    a = a + count.astype(np.uint64) * np.uint64(_BASE)
-    columns = a.view(np.int64), c.view(np.int64), known, owners[0][order], owners[1][order]
-    columns += start[order].astype(np.int32), windows[order].astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [f.split()[0] for f in _STRETCH.split(", ")])
+    same = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
+    known, copy, place = np.empty(len(row), bool), np.empty(len(row), np.uint64), np.arange(len(row))
+    known[order] = np.r_[False, same] | np.r_[same, False]
+    copy[order] = place - np.maximum.accumulate(np.where(np.r_[False, same], 0, place))
+    anchor = (anchor + copy * np.uint64(_BASE)).view(np.int64)
+    columns = anchor, _short(content), known, start.astype(np.int32), windows.astype(np.int32)
+    names = [f.split()[0] for f in _STRETCH.split(", ")]
+    return pa.RecordBatch.from_arrays([batch["key"].take(pa.array(row)), *map(pa.array, columns)], ["key", *names])
 
 
 def _stretch_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -123,9 +137,7 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
             if row == last and pieces:
                 found.append(_with_places(pieces, length, room))
         if found:
-            row, start, windows, anchor, content = (np.concatenate(c) for c in zip(*found))
-            owners = [np.asarray(batch[o])[row] for o in _OWNER]
-            yield _rows(anchor, content, owners, start, windows)
+            yield _rows(batch, found)
 
 
 def _with_places(pieces: list[tuple[int, int, bytes]], length: int, room: int) -> tuple[np.ndarray, ...]:
@@ -134,21 +146,36 @@ def _with_places(pieces: list[tuple[int, int, bytes]], length: int, room: int) -
     return rows[piece], start + offsets[piece], *rest
 
 
+def _packed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel: compressed, since they are most of what is shuffled."""
+    for batch in batches:
+        packed = pa.array([zlib.compress(t.as_py(), 1) for t in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["key"], packed], ["key", "packed"])
+
+
 def _window_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The single windows of each document's open stretches."""
+    """The single windows of each document's open stretches, a few neighbours to a row."""
+    gram = -(-length // 2)
     for batch in batches:
-        found = []
-        for row, (value, open_stretches) in enumerate(zip(batch["text"], batch["open"])):
-            data = value.as_py()
+        rows, starts, anchors, sizes, contents = [], [], [], [0], []
+        for row, (packed, open_stretches) in enumerate(zip(batch["packed"], batch["open"])):
+            data = zlib.decompress(packed.as_py())
             for s in open_stretches.as_py():
-                n = s["windows"]
-                ids = TextHashes(data[s["start"] : s["start"] + n + length - 1], 2 * length).of_size(length)
-                # Equal windows may lie in stretches with their anchor at other places.
-                found.append((np.full(n, row), s["start"] + np.arange(n), np.full(n, s["anchor"]), ids))
-        if found:
-            row, start, anchor, content = (np.concatenate(c) for c in zip(*found))
-            owners = [np.asarray(batch[o])[row] for o in _OWNER]
-            yield _rows(anchor.view(np.uint64), content, owners, start, np.ones(len(row)))
+                start, n = s["start"], s["windows"]
+                hashes = TextHashes(data[start : start + n + length - 1], 2 * length)
+                at = int(np.argmin(_ranked(hashes.of_size(gram)[: length - gram + 1])))
+                group = (at - np.arange(n)) // DISTANCES
+                first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+                rows += [row] * len(first)
+                starts.append(start + first)
+                anchors.append(np.uint64(s["anchor"] % 2**64) + group[first].astype(np.uint64) * np.uint64(_BASE))
+                sizes.append(np.diff(np.r_[first, n]))
+                contents.append(_short(hashes.of_size(length)))
+        if rows:
+            ends = np.cumsum(np.r_[tuple(sizes)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(contents)))
+            columns = [np.concatenate(anchors).view(np.int64), np.concatenate(starts).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(rows)), *map(pa.array, columns), lists], ["key", "anchor", "start", "contents"])
 
 
 def _compared(rows: DataFrame) -> DataFrame:
@@ -167,20 +194,20 @@ def _compared(rows: DataFrame) -> DataFrame:
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its repeated spans, and these, joined where they touch."""
     for batch in batches:
-        kept, spans = [], []
-        for value, found in zip(batch["text"], batch["found"]):
-            data, merged = value.as_py(), []
+        sizes, kept, spans = [], [], []
+        for packed, found in zip(batch["packed"], batch["found"]):
+            data, merged = zlib.decompress(packed.as_py()), []
             for span in sorted((s["start"], s["stop"]) for s in found.as_py() or []):
                 if merged and span[0] <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], span[1])
                 else:
                     merged.append(list(span))
+            sizes.append(len(data))
             edges = [0, *(e for span in merged for e in span), len(data)]
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             spans.append([{"start": a, "stop": b} for a, b in merged])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-        columns = [batch["doc_id"], pa.array([len(v.as_py()) for v in batch["text"]], pa.int64())]
-        columns += [pa.array(kept, pa.binary()), pa.array(spans, kind)]
+        columns = [batch["key"].field("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "kept", "spans"])
 
 
@@ -195,19 +222,22 @@ def cut_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     other. NULL ids are allowed. Other columns are ignored; an empty table gives an empty result.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select("doc_id", text.cast("binary").alias("text"))
-    # Rows are known by 128 bits of their id and text, whatever the type of the id.
-    texts = texts.withColumns({o: F.xxhash64(F.lit(o), "doc_id", "text") for o in _OWNER})
-
-    whole = _compared(texts.mapInArrow(partial(_stretch_batches, length=length), _STRETCH))
-    unclear = whole.where("open").groupBy(*_OWNER).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("open"))
-    windows = texts.join(unclear, _OWNER).mapInArrow(partial(_window_batches, length=length), _STRETCH)
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    # Rows that share an id are told apart by their text. As a struct, a NULL id equals another.
+    texts = docs.select(F.struct("doc_id", F.hash(text).alias("text_hash")).alias("key"), text.alias("text"))
+    key = f"key struct<doc_id: {kind}, text_hash: int> NOT NULL"
+    packed = texts.mapInArrow(_packed_batches, f"{key}, packed binary")
+
+    whole = _compared(texts.mapInArrow(partial(_stretch_batches, length=length), f"{key}, {_STRETCH}"))
+    unclear = whole.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("open"))
+    windows = packed.join(unclear, "key").mapInArrow(partial(_window_batches, length=length), f"{key}, anchor long, start int, contents array<int>")
+    windows = windows.repartition("anchor").select("key", "anchor", "start", F.posexplode("contents").alias("place", "content"))
+    windows = windows.select("key", "anchor", "content", F.lit(False).alias("known"), (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("windows"))
 
     repeated = whole.where("repeats").unionByName(_compared(windows).where("repeats"))
     span = F.struct("start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop"))
-    found = repeated.groupBy(*_OWNER).agg(F.collect_list(span).alias("found"))
-    cut = texts.join(found, _OWNER, "left")
+    found = repeated.groupBy("key").agg(F.collect_list(span).alias("found"))
+    cut = packed.join(found, "key", "left")
     return cut.mapInArrow(_cut_batches, f"doc_id {kind}, n_bytes long, kept binary, spans array<struct<start int, stop int>>")
 
 
