@@ -75,6 +75,11 @@ ORDER_DOCUMENTS = _s(
     ("entrega", _s(("status", StringType()), ("data_prevista_entrega", DateType()), ("data_conclusao_entrega", DateType()))),
 )
 
+EVENTS = _s(
+    ("event_id", LongType()), ("ts", TimestampType()), ("user_id", LongType()), ("event_type", StringType()),
+    ("value", DoubleType()), ("props", StringType()),
+)
+
 # Delivery orders as conformed by position: names and types the source columns take in order.
 DELIVERY_ORDERS_CONFORMED = _s(
     ("order_id", LongType()), ("customer_id", LongType()), ("customer_state", StringType()),

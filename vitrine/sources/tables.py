@@ -18,6 +18,9 @@ SHOP_TABLES = (
     "encomendas",
     "itens_encomenda",
     "pagamentos_encomenda",
+    "events",
+    "embeddings",
+    "equipes",
 )
 
 

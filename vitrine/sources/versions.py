@@ -24,3 +24,8 @@ def write_version(rows: DataFrame, table: str, number: int) -> None:
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table.rstrip('/')}/version-{complete_versions(spark, table)[-1]}")
+
+
+def read_all(spark: SparkSession, table: str) -> DataFrame:
+    """All complete versions together, for tables whose versions add to each other."""
+    return spark.read.parquet(*[f"{table.rstrip('/')}/version-{n}" for n in complete_versions(spark, table)])
