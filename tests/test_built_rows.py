@@ -146,6 +146,23 @@ def test_closing_one_month_leaves_the_others(spark, tmp_path):
     assert close(orders, "2025-02") == [january, ("2025-02", "SP", 1, D("8.00"), D("0.00"), D("8.00"))]
 
 
+def test_corrected_order_leaves_the_quarantine(spark, tmp_path):
+    when = lambda m: dt.datetime(2025, m, 3, tzinfo=UTC)
+    pays = spark.createDataFrame([], schemas.PAYMENTS)
+    orders = [order(1, when=when(1), quantity=0), order(2, when=when(2)), order(3, when=None), order(4, when=when(3), quantity=0)]
+
+    def close(month=None):
+        month_close.close_months(spark, spark.createDataFrame(orders, schemas.ORDERS), pays, str(tmp_path), month)
+        return {n: sorted(r.id_pedido for r in spark.read.parquet(f"{tmp_path}/{n}").collect()) for n in ("orders", "quarantine")}
+
+    ids = [o[0] for o in orders]
+    assert close() == {"orders": [ids[1]], "quarantine": [ids[0], ids[2], ids[3]]}
+    orders[0] = order(1, when=when(1), quantity=2)
+    assert close("2025-01") == {"orders": ids[:2], "quarantine": ids[2:]}
+    orders[1], orders[2] = order(2, when=when(2), quantity=-1), order(3, when=when(2))
+    assert close() == {"orders": [ids[0], ids[2]], "quarantine": [ids[1], ids[3]]}
+
+
 def test_best_grades(spark):
     data = [(1, "Ana", [("Física", 50), ("física ", 70), (None, 9)]), (1, "Ana", [("Física", 50), ("física ", 70), (None, 9)]), (2, "Ana", None), (3, "Rui", [("Arte", None)])]
     alunos = spark.createDataFrame(data, "id long, nome string, cursos array<struct<curso: string, nota: int>>")

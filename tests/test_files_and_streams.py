@@ -8,14 +8,15 @@ import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import rows_match
 from tests.conftest import scale_dir
 from vitrine.plans import order_exports
 from vitrine.plans._common import ORDER_COLUMNS, distinct_orders
 from vitrine.sources import compaction, schemas
-from vitrine.sources.files import write_text_lines
-from vitrine.sources.sinks import KeyedFileConnection, deliver_to_keyed_files, read_keyed_file_target
+from vitrine.sources.files import read_csv_export, write_table, write_text_lines
+from vitrine.sources.sinks import LandingFile, deliver_to_landing, export_files, read_landing
 from vitrine.sources.tables import load
 from vitrine.sources.versions import read_latest
 from vitrine.streaming import fraud_alerts, orders as order_streams, payment_merge, unpaid_orders
@@ -51,27 +52,50 @@ def test_catalog_table_replaced_on_rerun(spark, tmp_path):
     assert spark.catalog.getTable("pedidos_teste").tableType == "EXTERNAL"
 
 
-def test_keyed_delivery_again_with_other_partitions(spark, tmp_path):
-    for target in (str(tmp_path / "plain"), (tmp_path / "uri").as_uri()):
-        rows = [(f"id-{i:03d}", f"{i}.00") for i in range(200)]
-        deliver_to_keyed_files(spark.createDataFrame(rows, "id string, total string").repartition(5), target, "id", files=4)
-        changed = [(i, "0.50") for i, _ in rows[50:60]] + [("id-x", None), ("a", "1.00")]
-        for partitions in (2, 9):
-            deliver_to_keyed_files(spark.createDataFrame(changed, "id string, total string").repartition(partitions), target, "id", files=7)
-        got = sorted(tuple(r) for r in read_keyed_file_target(spark, target, "id string, total string").collect())
+def test_delivery_again_with_other_partitions(spark, tmp_path):
+    target, schema = str(tmp_path / "target"), StructType.fromDDL("id string, total string")
+    rows = [(f"id-{i:03d}", str(i)) for i in range(200)]
+    deliver_to_landing(spark.createDataFrame(rows, schema).repartition(5), target)
+    changed = [(f"id-{i:03d}", "new") for i in range(0, 220, 3)]
+    for partitions in (1, 7):
+        deliver_to_landing(spark.createDataFrame(changed, schema).repartition(partitions), target)
+        got = sorted(tuple(r) for r in read_landing(spark, target, schema, "id").collect())
         assert got == sorted((dict(rows) | dict(changed)).items())
 
 
-def test_failed_delivery_changes_nothing(tmp_path):
-    first = KeyedFileConnection(str(tmp_path), 0, "id")
-    first.upsert([{"id": "a", "v": 1}, {"id": "c", "v": 1}])
+def test_failed_and_repeated_delivery_of_a_partition(tmp_path):
+    first = LandingFile(str(tmp_path), 0)
+    first.upsert([{"id": "a", "v": 1}])
+    first.upsert([{"id": "c", "v": 1}])
     first.commit()
     first.close()
-    failed = KeyedFileConnection(str(tmp_path), 0, "id")
+    failed = LandingFile(str(tmp_path), 0)
     failed.upsert([{"id": "b", "v": 2}])
     failed.close()
     assert [p.name for p in tmp_path.iterdir()] == ["part-00000.json"]
     assert (tmp_path / "part-00000.json").read_text() == '{"id": "a", "v": 1}\n{"id": "c", "v": 1}\n'
+    again = LandingFile(str(tmp_path), 0)
+    again.upsert([{"id": "a", "v": 1}])
+    again.commit()
+    again.close()
+    assert (tmp_path / "part-00000.json").read_text() == '{"id": "a", "v": 1}\n'
+
+
+def test_exports_keep_line_breaks_and_empty_text(spark, tmp_path):
+    # Made-up product names with everything that separates fields and rows.
+    names = ["a\nb", "a\r\nb", "\r", "", None, ";", ",", '"', 'x"\n"', " lead", "back\\", "\\n", "NULL"]
+    rows = [(f"o{i}", n, None, None, None, n, i) for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, schemas.ORDERS)
+    paths = export_files(df, str(tmp_path))
+    read = {f: spark.read.schema(schemas.ORDERS).format(f).load(paths[f]) for f in ("parquet", "orc", "json")}
+    for back in [*read.values(), read_csv_export(spark, paths["csv"], schemas.ORDERS)]:
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    assert spark.read.text(paths["text"]).count() == len(rows)
+
+
+def test_file_count_merges_partitions_without_a_shuffle(spark, tmp_path):
+    write_table(spark.range(100, numPartitions=9), str(tmp_path / "t"), files=2)
+    assert len(list((tmp_path / "t").glob("part-*"))) == 2 and spark.read.parquet(str(tmp_path / "t")).count() == 100
 
 
 def test_deliver_orders_job(spark, tmp_path):

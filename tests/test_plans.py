@@ -9,9 +9,11 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StringType
 
 from tests.compare import rows_match
 from tests.conftest import scale_dir
+from vitrine.operators.scoring import apply_row_function
 from vitrine.plans import (
     benefits,
     customers,
@@ -22,6 +24,7 @@ from vitrine.plans import (
     quality,
     sql_reports,
 )
+from vitrine.sources import schemas
 from vitrine.sources.tables import load
 
 
@@ -92,6 +95,20 @@ def test_parameters_are_literals(spark):
     assert normal.count() > 0
 
 
+def test_query_reads_the_view_it_is_given(spark):
+    row = ("mine", "P", None, 1, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc), "MG", 1)
+    spark.createDataFrame([row], schemas.ORDERS).createOrReplaceTempView("mine")
+    found = sql_reports.orders_in_state_and_dates(spark, "MG", dt.date(2025, 1, 1), dt.date(2025, 1, 31), "mine")
+    assert [r.id_pedido for r in found.collect()] == ["mine"]
+
+
+def test_row_function_of_several_columns(spark):
+    people = spark.createDataFrame([("Ana", 3), (None, 2), ("Rui", None)], "name string, times int")
+    repeat = lambda name, times: None if name is None or times is None else name * times
+    found = apply_row_function(people, repeat, ["name", "times"], "cheer", StringType())
+    assert [r.cheer for r in found.collect()] == ["AnaAnaAna", None, None]
+
+
 def test_global_view_is_shared_and_session_view_is_not(spark):
     out = sql_reports.shared_view_query(spark, scale_dir("sf0.01"), view="receita_teste")
     assert out.count() > 0

@@ -13,7 +13,7 @@ from vitrine.functions.dates import month_text, utc_date
 from vitrine.functions.money import MONEY
 from vitrine.plans._common import distinct_orders, not_null, with_total
 from vitrine.plans.payments import distinct_payments
-from vitrine.session import run_dir
+from vitrine.session import run_dir, shared_dir
 from vitrine.sources.tables import load
 
 
@@ -22,12 +22,26 @@ def usable() -> Column:
     return F.coalesce(complete & (F.col("quantidade") >= 1), F.lit(False))
 
 
-def _write_months(rows: DataFrame, path: str) -> None:
-    """Replace the months that ``rows`` holds, each in few files."""
+def _write_months(rows: DataFrame, path: str, closed: list[str | None] = ()) -> None:
+    """Replace the months that ``rows`` holds, each in few files, and empty those of ``closed``
+    that it lacks. ``closed`` has at most all months of the calendar."""
+    if closed:
+        here = {r.mes for r in rows.select("mes").distinct().collect()}
+        for month in set(closed) - here:
+            folder = f"{path}/mes={month or '__HIVE_DEFAULT_PARTITION__'}"
+            rows.drop("mes").limit(0).write.mode("overwrite").parquet(folder)
     writer = rows.hint("rebalance", "mes").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("mes").parquet(path)
 
 
+def _stored_months(spark: SparkSession, path: str) -> set[str | None]:
+    """The months that lie under ``path``; none if nothing was written yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return set()
+    return {r.mes for r in spark.read.schema("mes string").parquet(path).distinct().collect()}
+
+
 def month_report(accepted: DataFrame, pagamentos: DataFrame) -> DataFrame:
     """Per month and state: orders, revenue, receipts, and what is owed on orders not fully paid."""
     paid = distinct_payments(pagamentos, ["id_pedido", "data_processamento", "valor_pagamento", "status"]).where("status")
@@ -47,13 +61,17 @@ def close_months(spark: SparkSession, pedidos: DataFrame, pagamentos: DataFrame,
     orders = distinct_orders(pedidos).withColumn("mes", month_text(utc_date("data_criacao")))
     if month is not None:
         orders = orders.where(F.col("mes") == month)
-    _write_months(orders.where(~usable()), f"{root}/quarantine")
-    _write_months(orders.where(usable()), f"{root}/orders")
+    shared_dir(spark)
+    orders = orders.checkpoint()  # read for both outputs
+    # An order may have been corrected, or moved to another month, since the last time.
+    before = lambda name: _stored_months(spark, f"{root}/{name}") if month is None else {month} & _stored_months(spark, f"{root}/{name}")
+    for name, rows in (("quarantine", orders.where(~usable())), ("orders", orders.where(usable()))):
+        _write_months(rows, f"{root}/{name}", before(name))
     accepted = spark.read.schema(orders.schema).parquet(f"{root}/orders")
     if month is not None:
         accepted = accepted.where(F.col("mes") == month)
     report = month_report(accepted, pagamentos)
-    _write_months(report, f"{root}/report")
+    _write_months(report, f"{root}/report", before("report"))
     return spark.read.schema(report.schema).parquet(f"{root}/report").select(*report.columns)
 
 

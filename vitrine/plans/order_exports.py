@@ -13,12 +13,7 @@ from vitrine.functions.money import MONEY
 from vitrine.plans._common import ORDER_COLUMNS, distinct_orders, with_total
 from vitrine.session import run_dir
 from vitrine.sources import schemas
-from vitrine.sources.sinks import (
-    deliver_to_keyed_files,
-    export_files,
-    read_keyed_file_target,
-    save_catalog_table,
-)
+from vitrine.sources.sinks import deliver_to_landing, export_files, read_landing, save_catalog_table
 from vitrine.sources.tables import load
 
 
@@ -46,16 +41,16 @@ _DELIVERED = StructType([StructField("id_pedido", StringType()), StructField("to
 
 
 def deliver_orders_per_partition(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Deliver each distinct order's id and total to a keyed file target, one connection per
-    partition, and return the target's contents. Delivering again replaces orders, whatever
-    the partitioning; orders delivered earlier and missing now stay.
+    """Deliver each distinct order's id and total to a landing folder, one connection per
+    partition, and return its contents. An order delivered again replaces itself, whatever the
+    partitioning; orders delivered earlier and missing now stay.
 
     ``folder`` is a path or URI on a file system that every executor reaches.
     """
     target = folder or run_dir(spark, "orders_delivery")
     orders = with_total(distinct_orders(load(spark, base, "pedidos"), ["valor_unitario", "quantidade"]))
-    deliver_to_keyed_files(orders.select("id_pedido", "total"), target, "id_pedido")
-    delivered = read_keyed_file_target(spark, target, _DELIVERED)
+    deliver_to_landing(orders.select("id_pedido", "total"), target)
+    delivered = read_landing(spark, target, _DELIVERED, "id_pedido")
     return delivered.select("id_pedido", F.col("total").cast(MONEY).alias("total"))
 
 

@@ -137,15 +137,15 @@ FROM w
 """
 
 ORDERS_IN_STATE_AND_DATES_SPARK = """
-SELECT DISTINCT id_pedido, produto, data_criacao, id_cliente FROM vitrine_pedidos
+SELECT DISTINCT id_pedido, produto, data_criacao, id_cliente FROM IDENTIFIER(:view)
 WHERE uf = :uf AND data_criacao >= :start_ts AND data_criacao < :end_ts
 """
 
 
 def orders_in_state_and_dates(
-    spark: SparkSession, uf: str, start: dt.date, end: dt.date, view: str = "pedidos"
+    spark: SparkSession, uf: str, start: dt.date, end: dt.date, view: str = "vitrine_pedidos"
 ) -> DataFrame:
-    """Orders of state ``uf`` with UTC date in [start, end], every value bound as a parameter.
+    """Orders in ``view`` of state ``uf`` with UTC date in [start, end], every value bound as a parameter.
 
     The dates become a UTC timestamp range so the scan can skip row groups. A value such as
     ``MG' OR '1'='1`` is a literal string and matches nothing.
@@ -153,8 +153,7 @@ def orders_in_state_and_dates(
     utc = dt.timezone.utc
     lo = dt.datetime(start.year, start.month, start.day, tzinfo=utc)
     hi = dt.datetime(end.year, end.month, end.day, tzinfo=utc) + dt.timedelta(days=1)
-    sql = ORDERS_IN_STATE_AND_DATES_SPARK.replace("FROM pedidos", "FROM IDENTIFIER(:view)")
-    return spark.sql(sql, args={"uf": uf, "start_ts": lo, "end_ts": hi, "view": view})
+    return spark.sql(ORDERS_IN_STATE_AND_DATES_SPARK, args={"uf": uf, "start_ts": lo, "end_ts": hi, "view": view})
 
 
 def parameterized_orders_query(spark: SparkSession, base: str) -> DataFrame:

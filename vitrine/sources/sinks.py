@@ -4,15 +4,17 @@ rows to an external writer one connection per partition.
 
 from __future__ import annotations
 
-import io
 import json
 import re
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vitrine.sources.files import write_table, write_text_lines
 
@@ -25,6 +27,8 @@ def export_files(df: DataFrame, root: str) -> dict[str, str]:
     """Write ``df`` under ``root`` once per format (Parquet, ORC, JSON Lines, CSV with header,
     text lines joined by ``;``); a rerun replaces every folder. Returns the folder per format.
 
+    Every format but text reads back exactly; for CSV use :func:`vitrine.sources.files.read_csv_export`.
+
     ``df`` is computed once, into Parquet; the other formats are written from that Parquet
     copy, so an expensive ``df`` (a de-duplication shuffle, say) is not recomputed per format.
     """
@@ -89,84 +93,45 @@ def deliver_per_partition(
     df.foreachPartition(run)
 
 
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path on it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", location))
-
-
-class KeyedFileConnection:
-    """One file of a keyed JSON-lines target, in the order of ``key``.
+class LandingFile:
+    """A connection that leaves its partition's rows as one file of JSON lines.
 
-    Rows must arrive in that order. They are merged with the file's earlier contents as they
-    come, a new row taking the place of an earlier one with its key, so no file is ever held
-    in memory. The merged file is written under a temporary name and takes the final name on
-    commit: an attempt that fails changes nothing, and a repeated one changes nothing more.
+    The file takes its final name on commit. A repeated task writes the same name, so a
+    partition is never there twice, and a failed one leaves nothing.
     """
 
-    def __init__(self, folder: str, number: int, key: str):
-        self.files, root = _file_system(folder)
-        self.key, self.final = key, f"{root}/part-{number:05d}.json"
-        self.temporary = f"{root}/.part-{number:05d}-{uuid.uuid4().hex}"
+    def __init__(self, folder: str, partition: int):
+        self.files, root = fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
+        self.files.create_dir(root, recursive=True)
+        self.final, self.temporary = f"{root}/part-{partition:05d}.json", f"{root}/.part-{uuid.uuid4().hex}"
         self.out = self.files.open_output_stream(self.temporary)
-        self.earlier = self._earlier_rows()
-        self.next = next(self.earlier, None)
-
-    def _earlier_rows(self) -> Iterator[tuple[str, bytes]]:
-        if self.files.get_file_info(self.final).type == fs.FileType.File:
-            with self.files.open_input_file(self.final) as file:
-                for line in io.BufferedReader(file):
-                    yield json.loads(line)[self.key], line
-
-    def _copy_earlier(self, upto: str | None = None) -> None:
-        """Write earlier rows before ``upto``, and skip the one with that key."""
-        while self.next and (upto is None or self.next[0] < upto):
-            self.out.write(self.next[1])
-            self.next = next(self.earlier, None)
-        if self.next and self.next[0] == upto:
-            self.next = next(self.earlier, None)
 
     def upsert(self, rows: list[dict]) -> None:
-        for row in rows:
-            self._copy_earlier(row[self.key])
-            self.out.write((json.dumps(row, default=str, ensure_ascii=False) + "\n").encode())
+        self.out.write("".join(json.dumps(row, default=str, ensure_ascii=False) + "\n" for row in rows).encode())
 
     def commit(self) -> None:
-        self._copy_earlier()
         self.out.close()
         self.files.move(self.temporary, self.final)
         self.temporary = None
 
     def close(self) -> None:
-        """Remove what a failed attempt has written."""
         self.out.close()
         if self.temporary:
             self.files.delete_file(self.temporary)
 
 
-def deliver_to_keyed_files(df: DataFrame, folder: str, key: str, files: int = 8) -> None:
-    """Deliver ``df`` to a keyed file target, creating it with ``files`` files if it is new.
+def deliver_to_landing(df: DataFrame, target: str) -> None:
+    """Deliver ``df`` as files under ``target``, in a folder of its own named for the time."""
+    folder = f"{target.rstrip('/')}/delivery={time.time_ns()}"
+    deliver_per_partition(df, lambda partition: LandingFile(folder, partition))
 
-    The file of a row follows from its key and the number of files, which is stored with the
-    target. So a later delivery, however partitioned, finds every row again. ``key`` is a text
-    column without NULL, and each key occurs once in ``df``.
-    """
-    system, root = _file_system(folder)
-    layout = f"{root}/_layout.json"
-    if system.get_file_info(layout).type == fs.FileType.File:
-        with system.open_input_file(layout) as file:
-            files = json.loads(file.read())["files"]
-    else:
-        system.create_dir(root, recursive=True)
-        with system.open_output_stream(layout) as file:
-            file.write(json.dumps({"files": files}).encode())
-    placed = df.repartition(files, key).sortWithinPartitions(key)
-    deliver_per_partition(placed, lambda number: KeyedFileConnection(folder, number, key))
-
-
-def read_keyed_file_target(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The target's contents as a DataFrame (temporary files of unfinished attempts are skipped).
+
+def read_landing(spark: SparkSession, target: str, schema: StructType, key: str) -> DataFrame:
+    """One row for each ``key`` ever delivered to ``target``, from its latest delivery.
 
     Values that JSON cannot hold exactly (decimals, timestamps) are stored as text; declare
     them as strings in ``schema`` and cast.
     """
-    return spark.read.schema(schema).json(f"{folder.rstrip('/')}/part-*.json")
+    rows = spark.read.schema(StructType([*schema, StructField("delivery", LongType())])).json(target)
+    latest = F.max_by(F.struct(*schema.fieldNames()), "delivery")
+    return rows.groupBy(F.col(key).alias("_key")).agg(latest.alias("_row")).select("_row.*")
