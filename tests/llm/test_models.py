@@ -5,6 +5,7 @@ All texts, labels and pages here are made up for the tests."""
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import DOCUMENTS, invented_text
 from vitrine.llm import block_labeller, layouts, main_text, quality, toxicity
+from vitrine.llm.labelled import labelled_sample
 from vitrine.llm.page_blocks import page_blocks
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -171,3 +173,31 @@ def test_main_text_of_new_layouts(spark):
     lines = [(set(got[i].text.split("\n")), set(w.split("\n"))) for i, w in enumerate(want)]
     assert sum(len(a ^ b) for a, b in lines) < 0.05 * sum(len(b) for _, b in lines)
     assert main_text.main_texts(pages.where("false")).count() == 0
+
+
+def test_blocks_of_pages_written_by_hand():
+    # Made-up pages with the faults that real ones have.
+    texts = lambda html: [b.text for b in page_blocks(html)]
+    assert texts("<p title=Bob's>One</p><p>Two isn't lost</p><p>Three</p>") == ["One", "Two isn't lost", "Three"]
+    assert texts('<p title="a > b" data-x=\'c > d\'>One</p><p a = "x>y">Two') == ["One", "Two"]
+    assert texts("<p>1 < 2 and 3 <4> 5</p><svg/><p>x<svg-icon>i</svg-icon></p><svg>no</svg><p>y") == ["1 < 2 and 3 <4> 5", "xi", "y"]
+    assert texts("<SVG a='/'>no</svg ><noscript>no</noscript><object>stays <p>open") == ["stays", "open"]
+    assert texts("<p>one<!-- > no --><br>two<script>if (a<b) '</p>'</script></p>three <b") == ["one two", "three <b"]
+    assert texts('<p>one</p><p class="never closed>two</p><p>three</p>')[0] == "one"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<p '", "<svg>", "<p a='", '<p a="x>', "<!", "<", "<object a='>'>", "</"])
+def test_broken_pages_take_linear_time(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    page_blocks(page)
+    page_blocks(page + ">")
+    assert time.process_time() - start < 10
+
+
+def test_sample_is_bounded_when_rows_repeat(spark):
+    docs = spark.createDataFrame([(i % 20, "x" * 100) for i in range(500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    whole = labelled_sample(docs, labels, "toxic", 100)
+    assert len(whole) == len({i for _, _, i in whole}) > 8
+    assert labelled_sample(docs, labels, "toxic", 100, most_bytes=350) == whole[:3]

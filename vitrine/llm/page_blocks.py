@@ -17,13 +17,15 @@ _NEVER_OPEN = frozenset(["hr"])
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _HOLDS = frozenset("ul ol dl table select body".split())
 
-# Comments and elements without readable text as a whole; otherwise one tag. As in browsers,
-# only plain-text elements run to the end of the page when their end tag is missing.
+# Elements that hold no readable text if they are closed.
+_UNREAD = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in ("template", "noscript", "svg", "object")}
+
+# Comments and plain-text elements as a whole, to the end of the page when they aren't closed;
+# otherwise one tag. As in browsers, a quote opens a value only after an equals sign.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(template|noscript|svg|object)(?=[\s/>])(?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+(?<!/)>.*?</\2\s*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+|[^>]*)>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -53,7 +55,8 @@ def page_blocks(html: str | None) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, ...]] = []
     pieces: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, look = 0, False, 0, 0
+    last_end, unclosed = html.rfind(">"), set()
 
     def end_block() -> None:
         nonlocal linked
@@ -77,16 +80,29 @@ def page_blocks(html: str | None) -> list[Block]:
             if stack[depth][0] in within:
                 return
 
-    for m in _MARKUP.finditer(html):
-        add(html[at : m.start()])
-        at = m.end()
-        if not (tag := m[4]):
+    # Every search goes on from where the last one ended or is never repeated, so broken
+    # pages take no longer than others.
+    while (start := html.find("<", look)) >= 0:
+        if start > last_end and not html.startswith("<!--", start):
+            break
+        if not (m := _MARKUP.match(html, start)):
+            look = start + 1
+            continue
+        add(html[at:start])
+        at = look = m.end()
+        if not (tag := m[3]):
             continue
         tag = tag.lower()
+        if tag in _UNREAD and not m[2] and not m[4].endswith("/") and tag not in unclosed:
+            if end := _UNREAD[tag].search(html, at):
+                at = look = end.end()
+            else:
+                unclosed.add(tag)
+            continue
         if tag in BLOCK_TAGS:
             end_block()
             in_link = False
-            if m[3]:
+            if m[2]:
                 close((tag,))
                 continue
             if stack and stack[-1][0] == "p":
@@ -94,9 +110,9 @@ def page_blocks(html: str | None) -> list[Block]:
             if tag in _ENDS:
                 close(_ENDS[tag], _HOLDS)
             if tag not in _NEVER_OPEN:
-                stack.append(_element(tag, m[5]))
+                stack.append(_element(tag, m[4]))
         elif tag == "a":
-            in_link = not m[3]
+            in_link = not m[2]
         elif tag == "br":
             pieces.append(" ")
     add(html[at:])
