@@ -68,6 +68,21 @@ def test_percentiles_by_interpolation(spark):
     assert rows(empty) == [("2.5%", None), ("count", 0.0), ("max", None), ("mean", None), ("min", None), ("stddev", None)]
 
 
+def test_percentiles_of_a_group_over_many_partitions(spark):
+    values = [(k, v) for k, n in (("a", 900), ("b", 7), (None, 40)) for v in [i * i % 1009 for i in range(n)]]
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = exact_percentiles(spark.createDataFrame(values, "k string, v int"), ["k"], "v", {"p1": 1, "p50": 50, "p99": 99}).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    of = lambda key: [v for k, v in values if k == key]
+    assert {r.k: [round(x, 6) for x in r[1:]] for r in got} == {k: [round(float(x), 6) for x in np.percentile(of(k), [1, 50, 99])] for k in ("a", "b", None)}
+
+
 def test_large_buyer_is_split(spark):
     """One customer with most orders: adaptive execution deals the join out to several tasks."""
     orders = spark.createDataFrame([order(i, customer=7 if i % 10 else i) for i in range(6000)], schemas.ORDERS)

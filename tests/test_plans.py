@@ -146,12 +146,8 @@ def test_greeting_text(spark):
 
 
 SHARED_INPUT = [
-    order_history.purchase_gaps,
-    order_history.moving_average_spend,
-    order_history.cumulative_revenue_by_state,
     order_history.order_share_of_customer,
     payments.payment_status_report,
-    sql_reports.order_rank_and_change,
     order_reports.revenue_extremes,
     order_reports.states_above_average,
     quality.duplicate_rows_report,
@@ -164,3 +160,23 @@ def test_each_table_is_read_once(spark, job):
     final = _executed(job(spark, scale_dir("sf0.01"))).split("== Initial Plan ==")[0]
     tables = re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[file:[^\]]*/([a-z_]+)\.parquet\]", final)
     assert tables and len(tables) == len(set(tables)), tables
+
+
+SORTED_FIRST = [
+    order_history.purchase_gaps,
+    order_history.moving_average_spend,
+    order_history.cumulative_revenue_by_state,
+    sql_reports.order_rank_and_change,
+]
+
+
+@pytest.mark.parametrize("job", SORTED_FIRST, ids=[j.__name__ for j in SORTED_FIRST])
+def test_sorted_orders_are_written_once_and_shuffled_once(spark, job):
+    """All steps after the sort read its result, never the table. Single orders are shuffled
+    once; a second reading only adds them up, before its shuffle."""
+    final = _executed(job(spark, scale_dir("sf0.01"))).split("== Initial Plan ==")[0]
+    assert "Scan ExistingRDD" in final and "FileScan" not in final
+    lines = final.splitlines()
+    scans = [i for i, line in enumerate(lines) if "Scan ExistingRDD" in line]
+    above = ["".join(lines[max(0, i - 4):i]).rsplit("Exchange", 1)[-1] for i in scans]
+    assert sum("HashAggregate" not in steps for steps in above) == 1, final

@@ -1,5 +1,5 @@
-"""Day-bucketed sequence operators against plain windows over whole keys, on built rows
-with a hot key spread over many days, same-day and same-instant orders and NULL values."""
+"""Sequence operators against plain windows over whole keys, on built rows with a hot key
+cut into many buckets, same-day and same-instant orders, a bulk import and NULL values."""
 
 from __future__ import annotations
 
@@ -30,11 +30,24 @@ def _rows(seed: int):
     return rows
 
 
-@pytest.fixture(scope="module", params=[(1, 60), (2, 60), (3, 86400), (4, 1)])
+@pytest.fixture(scope="module", params=[(1, 1), (2, 8), (3, 60), (4, 60)])
 def orders(spark, request):
-    seed, width = request.param
-    df = spark.createDataFrame(_rows(seed), "k bigint, id string, ts timestamp, v decimal(12,2)")
-    return bucketed(df, "k", "ts", width)
+    """The last case is a bulk import: most rows of the hot key bear one time."""
+    seed, partitions = request.param
+    rows = _rows(seed)
+    if seed == 4:
+        rows = [(k, i, rows[0][2] if k == 7 else ts, v) for k, i, ts, v in rows]
+    df = spark.createDataFrame(rows, "k bigint, id string, ts timestamp, v decimal(12,2)")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = bucketed(df, "k", "ts", "id")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert out.where("k = 7").select("_bucket").distinct().count() >= partitions // 4
+    return out
 
 
 def _check(got, want):

@@ -1,16 +1,15 @@
 """Sequence analytics per key (previous and next rows, moving and running aggregates).
 
 A plain window partitioned by the key sends all of a key's rows to one task, and one
-customer or state may hold a third of the table. These operators split each key's sequence
-into time buckets (one per UTC minute by default): the row-level window runs inside
-(key, bucket), and only a small table of each bucket's edge rows or totals, bounded by the
-number of buckets a key has rather than by its rows, is sequenced per key to carry values
-across bucket boundaries. The result equals the plain window exactly; the bucket width only
-decides how finely a hot key is spread over tasks.
-
-Inputs come from :func:`bucketed`: copies removed, rows with NULL key or time dropped,
-and the rows hash-partitioned by (key, bucket), a partitioning every window, aggregate and
-join below reuses. Rows are ordered by (time, tie), where ``tie`` makes the order total.
+customer or state may hold a third of the table. These operators cut the table, sorted by
+key, time and a tie-breaking id, into buckets of about equal size: the row-level window runs
+inside (key, bucket), and only a small table of each bucket's edge rows or totals is sequenced
+per key to carry values across bucket boundaries. A key has at most as many buckets as the
+table has partitions, also when all of its rows bear the same time, as after a bulk import.
+The result equals the plain window exactly.
+
+Inputs come from :func:`bucketed`: copies removed, rows with NULL key or time dropped. Since a
+bucket lies in one partition, bucket totals are nearly complete before their shuffle. Rows are ordered by (time, tie), where ``tie`` makes the order total.
 """
 
 from __future__ import annotations
@@ -19,26 +18,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc_date
+from vitrine.session import shared_dir
 
 DAY = "_day"
 BUCKET = "_bucket"
-BUCKET_SECONDS = 60
 
 
-def bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Distinct rows with ``_day`` (UTC date of ``ts``) and ``_bucket`` (time slice of
-    ``bucket_seconds``), hash-partitioned by (key, ``_bucket``).
+def bucketed(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
+    """Distinct rows with ``_day`` (UTC date of ``ts``) and ``_bucket``. Buckets follow the order
+    of key, ``ts`` and ``tie``.
 
     Copies are removed first, with partial de-duplication before the shuffle, so even a
-    group of copies holding a third of the table collapses on the map side. The not-NULL
-    filters sit below every later shuffle, so the optimizer adds no filter to one side of a
-    later self-join only, and both sides share one shuffle.
+    group of copies holding a third of the table collapses on the map side. The sorted
+    buckets are written once, so that all later steps see the same boundaries.
     """
-    width = int(bucket_seconds) * 1_000_000
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
-    rows = rows.withColumn(DAY, utc_date(ts)).withColumn(BUCKET, F.floor(F.unix_micros(ts) / F.lit(width)).cast("long"))
-    rows = rows.where(F.col(DAY).isNotNull() & F.col(BUCKET).isNotNull())
-    return rows.repartition(key, BUCKET)
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct().withColumn(DAY, utc_date(ts))
+    shared_dir(df.sparkSession)
+    return rows.repartitionByRange(key, ts, tie).withColumn(BUCKET, F.spark_partition_id()).checkpoint()
 
 
 def _positions(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:

@@ -83,7 +83,7 @@ FROM r WHERE rn = 1
 def _dated_orders(pedidos: DataFrame, extra: list[str]) -> DataFrame:
     """Distinct orders with non-NULL customer and time, in (customer, bucket) partitions."""
     cols = ["id_pedido", "id_cliente", "data_criacao", *extra]
-    return bucketed(pedidos.select(*cols), "id_cliente", "data_criacao")
+    return bucketed(pedidos.select(*cols), "id_cliente", "data_criacao", "id_pedido")
 
 
 def purchase_gap_table(pedidos: DataFrame) -> DataFrame:
@@ -223,12 +223,12 @@ SELECT id_cliente FROM pedidos WHERE id_cliente IS NOT NULL AND year({_DAY_SQL})
 def cumulative_revenue(pedidos: DataFrame) -> DataFrame:
     """Running revenue per state along (time, order id), one row per order.
 
-    Distinct orders are partitioned by (state, time bucket); the running window inside a
-    bucket and the join with earlier buckets' totals both reuse that partitioning, so a
-    state with a third of all orders is spread over many tasks.
+    Distinct orders are sorted and cut into buckets of about equal size; the running window
+    inside a bucket and the join with earlier buckets' totals reuse them, so a state with a
+    third of all orders is spread over many tasks.
     """
     cols = ["id_pedido", "uf", "data_criacao", "valor_unitario", "quantidade"]
-    orders = with_total(bucketed(pedidos.select(*cols), "uf", "data_criacao"), "valor_pedido")
+    orders = with_total(bucketed(pedidos.select(*cols), "uf", "data_criacao", "id_pedido"), "valor_pedido")
     out = running_sum(orders, "uf", "data_criacao", "id_pedido", "valor_pedido", "receita_acumulada_uf")
     return out.select("uf", "id_pedido", "data_criacao", "valor_pedido", "receita_acumulada_uf")
 

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators.sequences import bucketed
 from vitrine.sources.tables import load
 
 # UTC calendar date of data_criacao in Spark SQL, independent of the session time zone.
@@ -69,29 +70,23 @@ FROM o GROUP BY CUBE (uf, year({_DUCK_DAY}))
 
 # Per customer: rank by value (NULL last, sharing one rank) and the previous order's value.
 # A customer may hold a tenth of all orders, so neither measure windows over a whole
-# customer's orders. Distinct orders (copies collapse before any shuffle) are partitioned by
-# (customer, UTC minute), a partitioning every branch below shares, so the table is
-# shuffled once more after de-duplication:
-# - the previous value is a lag inside (customer, minute); each minute's first order takes
-#   the previous minute's last value from a per-customer window over the minutes' first and
-#   last orders only (at most two per customer and minute), stitched back with a union;
+# customer's orders. The view holds distinct orders, sorted and cut into buckets of about equal
+# size (see vitrine.operators.sequences.bucketed):
+# - the previous value is a lag inside (customer, bucket); each bucket's first order takes
+#   the previous bucket's last value from a per-customer window over the buckets' first and
+#   last orders only (at most two per customer and bucket), stitched back with a union;
 # - the rank is 1 + the number of the customer's orders with a greater value, read from a
 #   running count over a histogram of distinct values (NULL sorts last, so NULL totals get
 #   1 + the number of non-NULL totals).
 ORDER_RANK_AND_CHANGE_SPARK = f"""
-WITH distinct_orders AS (
-  SELECT DISTINCT id_pedido, id_cliente, data_criacao, {_TOTAL} AS valor_total
-  FROM vitrine_pedidos WHERE id_cliente IS NOT NULL AND data_criacao IS NOT NULL
-),
-orders AS (
-  SELECT /*+ REPARTITION(id_cliente, faixa) */ *, floor(unix_micros(data_criacao) / 60000000) AS faixa
-  FROM distinct_orders
+WITH orders AS (
+  SELECT id_pedido, id_cliente, data_criacao, {_TOTAL} AS valor_total, _bucket AS faixa FROM vitrine_pedidos_por_cliente
 ),
 positioned AS (
   SELECT *,
          row_number() OVER (PARTITION BY id_cliente, faixa ORDER BY data_criacao, id_pedido) AS pos,
          count(*) OVER (PARTITION BY id_cliente, faixa) AS cnt,
-         lag(valor_total) OVER (PARTITION BY id_cliente, faixa ORDER BY data_criacao, id_pedido) AS lag_in_day
+         lag(valor_total) OVER (PARTITION BY id_cliente, faixa ORDER BY data_criacao, id_pedido) AS lag_inside
   FROM orders
 ),
 edges AS (
@@ -99,7 +94,7 @@ edges AS (
   FROM positioned WHERE pos = 1 OR pos = cnt
 ),
 sequenced AS (
-  SELECT id_cliente, id_pedido, data_criacao, valor_total, lag_in_day AS valor_pedido_anterior
+  SELECT id_cliente, id_pedido, data_criacao, valor_total, lag_inside AS valor_pedido_anterior
   FROM positioned WHERE pos > 1
   UNION ALL
   SELECT id_cliente, id_pedido, data_criacao, valor_total, lag_edge FROM edges WHERE pos = 1
@@ -121,7 +116,8 @@ FROM sequenced s JOIN ranks r ON s.id_cliente = r.id_cliente AND s.valor_total <
 
 def order_rank_and_change(spark: SparkSession, base: str) -> DataFrame:
     """Per order: rank by value within the customer, previous order's value and the change, in SQL."""
-    register_orders(spark, base)
+    orders = load(spark, base, "pedidos").select("id_pedido", "id_cliente", "data_criacao", "valor_unitario", "quantidade")
+    bucketed(orders, "id_cliente", "data_criacao", "id_pedido").createOrReplaceTempView("vitrine_pedidos_por_cliente")
     return spark.sql(ORDER_RANK_AND_CHANGE_SPARK)
 
 
