@@ -117,12 +117,12 @@ def test_payment_merge_idempotent_and_order_free(spark, tmp_path):
     b = [("o1", "PIX", Decimal("2.50"), False, t[1], (True, 0.9)), ("o2", "BOLETO", Decimal("5.00"), False, t[2], (None, None))]
     c = [("o1", "PIX", Decimal("2.50"), False, t[1], (True, 0.9))]
     results = []
-    for i, order in enumerate([[a, b, c], [c, b, a, b, a]]):
+    for i, (order, every) in enumerate([([a, b, c], 16), ([c, b, a, b, a], 2), ([b, a, c], 1)]):
         path = str(tmp_path / f"events-{i}")
         for batch in order:
-            payment_merge.merge_payment_batch(spark, _payments(spark, batch), path)
+            payment_merge.merge_payment_batch(spark, _payments(spark, batch), path, every)
         results.append(sorted(tuple(r) for r in payment_merge.payment_table(spark, path).collect()))
-    assert results[0] == results[1]
+    assert results[0] == results[1] == results[2]
     summary = {r[0]: r for r in results[0]}
     assert summary["o1"][1:3] == (Decimal("12.50"), 2) and summary["o1"][4] is False and summary["o1"][5] is True
     assert summary["o2"][1:3] == (Decimal("10.00"), 2) and summary["o2"][4] is False and summary["o2"][5] is None
@@ -169,8 +169,12 @@ def test_streaming_fraud_alerts_once(spark, tmp_path):
     for i, rows in enumerate([[risky, fine, null_flag], [risky, unknown]]):
         _payments(spark, rows).write.mode("overwrite").json(os.path.join(inbox, f"arrival-{i}"))
         fraud_alerts.start_fraud_alerts(spark, inbox, orders, sink, cp).awaitTermination()
-    got = sorted((r.id_pedido, r.id_cliente, r.uf) for r in spark.read.parquet(sink).collect())
+    got = sorted((r.id_pedido, r.id_cliente, r.uf) for r in fraud_alerts.read_alerts(spark, sink).collect())
     assert got == [("o1", 7, "SP"), ("zz", None, None)]
+    alerts = fraud_alerts.risky_payments(_payments(spark, [risky, unknown, risky]))
+    for limit in (0, 10):  # with and without sending the ids to the orders
+        joined = fraud_alerts.with_orders(alerts, orders.union(orders), limit)
+        assert sorted((r.id_pedido, r.id_cliente, r.uf) for r in joined.collect()) == got
 
 
 def test_text_lines_join_fields_and_blank_nulls(spark, tmp_path):
@@ -198,3 +202,25 @@ def test_late_payment_takes_order_off_the_list(spark):
     open_ids = lambda rows: sorted(r.id_pedido for r in unpaid_orders.unpaid_orders(orders, spark.createDataFrame(rows, "id_pedido string, data_processamento timestamp")).collect())
     assert open_ids(pays) == ["id-2", "id-3"]
     assert open_ids([*pays, ("id-2", at(3))]) == ["id-3"]
+
+
+def test_unpaid_orders_stream(spark, tmp_path):
+    """Payments before their order, late payments and repeated orders, over several restarts."""
+    at = lambda d: dt.datetime(2025, 3, d, 12, 0, 0, 123456, tzinfo=UTC)
+    pay = lambda i, d: (f"id-{i}", "PIX", Decimal("1.00"), True, at(d), None)
+    arrivals = [
+        ([_order(1, "SP", 1), _order(2, "SP", 1)], [pay(3, 3)], []),
+        ([_order(3, "SP", 2), _order(4, "SP", 20)], [pay(9, 10)], ["id-1", "id-2"]),
+        ([_order(1, "SP", 1), _order(5, "SP", 2)], [pay(2, 4), pay(5, 6)], ["id-1", "id-5"]),
+        ([_order(2, "SP", 1)], [pay(1, 9)], ["id-1", "id-5"]),
+    ]
+    folders = [str(tmp_path / name) for name in ("orders", "payments", "table", "progress")]
+    for i, (orders, pays, want) in enumerate(arrivals):
+        _write_orders(spark, orders, f"{folders[0]}/{i}")
+        _payments(spark, pays).write.json(f"{folders[1]}/{i}")
+        unpaid_orders.start_unpaid_orders(spark, *folders).awaitTermination()
+        found = unpaid_orders.read_unpaid_orders(spark, folders[2])
+        assert sorted(r.id_pedido for r in found.collect()) == want
+    # The same states, merged after every change instead of on reading.
+    states = unpaid_orders.merge_states(unpaid_orders.merge_states(spark.read.parquet(*[f"{folders[2]}/changes/version-{n}" for n in range(4)])))
+    assert sorted(r.id_pedido for r in unpaid_orders.overdue(states).collect()) == arrivals[-1][2]
