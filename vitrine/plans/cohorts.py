@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import month_text, utc_date
 from vitrine.functions.money import MONEY
 from vitrine.plans._common import distinct_orders, with_total
+from vitrine.session import shared_dir
 from vitrine.sources.tables import load
 
 
@@ -65,7 +66,8 @@ def segments(pedidos: DataFrame, as_of: dt.date = dt.date(2026, 1, 1), groups: i
     The measures are put on a log scale and standardised, then clustered by k-means, which
     passes over all customers in parallel and sends only cluster centres to the driver.
     """
-    people = customer_measures(pedidos, as_of)
+    shared_dir(pedidos.sparkSession)
+    people = customer_measures(pedidos, as_of).checkpoint()  # read by every pass below
     names = ["recencia", "frequencia", "gasto"]
     logs = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_{c}") for c in names]
     vectors = VectorAssembler(inputCols=[f"_{c}" for c in names], outputCol="_raw").transform(people.select("*", *logs))

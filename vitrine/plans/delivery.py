@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import parse_iso_date
 from vitrine.operators.dedup import distinct_by_key
 from vitrine.plans._common import not_null
-from vitrine.session import run_dir
+from vitrine.session import run_dir, shared_dir
 from vitrine.sources.files import conform_by_position, write_table
 from vitrine.sources.schemas import DELIVERY_ORDERS_CONFORMED
 from vitrine.sources.tables import load
@@ -136,7 +136,8 @@ def reference_check(tables: dict[str, DataFrame], orphans: str) -> DataFrame:
     """
     parts = []
     for name, (child, parent, key) in REFERENCES.items():
-        rows = checked_rows(tables[child], tables[parent], key)
+        shared_dir(tables[child].sparkSession)
+        rows = checked_rows(tables[child], tables[parent], key).checkpoint()  # read for both outputs
         rows.where(~F.col("_found")).select(*tables[child].columns).write.mode("overwrite").parquet(f"{orphans.rstrip('/')}/{name}")
         parts.append(rows.agg(
             F.lit(name).alias("relacao"), F.count(F.lit(1)).alias("linhas"),
