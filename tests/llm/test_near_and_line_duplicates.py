@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -60,6 +62,30 @@ def test_all_links_are_found(spark, distance):
     assert got == {(signed(a), signed(b)) for a in prints for b in prints if signed(a) < signed(b) and (a ^ b).bit_count() <= distance}
 
 
+@pytest.mark.parametrize("distance", [2, 3])
+def test_dense_groups_find_the_same_links(distance):
+    """Made-up fingerprints that differ mostly in one block of bits, between two small groups."""
+    rng = np.random.default_rng(distance)
+    dense = rng.integers(0, 2**13, 3000, np.uint64) << np.uint64(21) ^ np.uint64(1) << rng.integers(0, 64, 3000, np.uint64)
+    prints = np.r_[[np.uint64(5), np.uint64(7)], np.unique(dense), [np.uint64(9), np.uint64(2**64 - 1)]].view(np.int64)
+    variants = np.r_[[1, 1], np.full(len(prints) - 4, 2), [3, 3]]
+    links = lambda batches: {pair for b in batches for pair in zip(b["a"].to_pylist(), b["b"].to_pylist())}
+    want = links(simhash._close_pairs(variants, prints, distance))
+    assert len(want) > 3000
+    before, simhash.DENSE = simhash.DENSE, 1000
+    try:
+        assert links(simhash._group_pairs(variants, prints, distance)) == want
+    finally:
+        simhash.DENSE = before
+
+
+def test_large_dense_group_takes_no_square_time():
+    prints = np.unique(np.random.default_rng(1).integers(0, 2**21, 60_000)) << 43
+    start = time.process_time()
+    found = sum(len(b) for b in simhash._dense_pairs(prints, 3))
+    assert found > 60_000 and time.process_time() - start < 15  # all pairs: over 30 seconds
+
+
 def test_near_duplicates(spark, odd_documents):
     rng, rows = random.Random(2), list(odd_documents)
     words = rows[-42][1].split()[:400]

@@ -32,6 +32,10 @@ BITS = 64
 # collisions are still far fewer than variants. Fewer blocks emit less and collide more.
 BLOCKS = 3
 
+# Larger groups that share a variant are searched by lookup, since comparing all their pairs
+# would take longer. Both ways find the same links.
+DENSE = 8192
+
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
@@ -80,6 +84,12 @@ def _variant_batches(batches: Iterator[pa.RecordBatch], distance: int) -> Iterat
                 yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["variant", "fingerprint"])
 
 
+def _pairs(a: np.ndarray, b: np.ndarray, distance: int) -> pa.RecordBatch:
+    close = (a != b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= distance)
+    a, b = a[close], b[close]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
 def _close_pairs(variants: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[pa.RecordBatch]:
     """Pairs within ``distance`` among neighbours that share a variant."""
     first, step = np.arange(len(prints)), 1
@@ -88,13 +98,51 @@ def _close_pairs(variants: np.ndarray, prints: np.ndarray, distance: int) -> Ite
         first = first[variants[first] == variants[first + step]]
         if not len(first):
             return
-        a, b = prints[first], prints[first + step]
-        close = (a != b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= distance)
-        a, b = a[close], b[close]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        yield _pairs(prints[first], prints[first + step], distance)
         step += 1
 
 
+def _dense_pairs(prints: np.ndarray, distance: int) -> Iterator[pa.RecordBatch]:
+    """Pairs within ``distance`` in one large group, in time that grows with the group and not
+    with its square.
+
+    Members of a group differ mostly in one block of bits. They are filed by their bits there,
+    and files are compared only if these differ in at most ``distance`` places. A file is
+    small, since its members differ from the group's variant in few other bits.
+    """
+    blocks = np.array_split(np.arange(BITS), BLOCKS)
+    parts = [prints.view(np.uint64) & np.uint64(sum(1 << int(i) for i in block)) for block in blocks]
+    block, part = max(zip(blocks, parts), key=lambda option: len(np.unique(option[1])))
+    order = np.argsort(part)
+    prints = prints[order]
+    files, starts, sizes = np.unique(part[order], return_index=True, return_counts=True)
+    for bits in (b for n in range(distance + 1) for b in combinations(block, n)):
+        other = files ^ np.uint64(sum(1 << int(i) for i in bits))
+        at = np.searchsorted(files, other)
+        here = np.flatnonzero((at < len(files)) & (files[np.minimum(at, len(files) - 1)] == other) & (at >= np.arange(len(files))))
+        at = at[here]
+        # Every member of one file with every member of the other, some files at a time.
+        for some in np.array_split(np.arange(len(here)), int(sizes[here] @ sizes[at]) // 2**20 + 1):
+            n, m = sizes[here[some]], sizes[at[some]]
+            pair = np.repeat(np.arange(len(some)), n * m)
+            place = np.arange(len(pair)) - np.repeat(np.cumsum(n * m) - n * m, n * m)
+            a = starts[here[some]][pair] + place // m[pair]
+            b = starts[at[some]][pair] + place % m[pair]
+            yield _pairs(prints[a], prints[b], distance)
+
+
+def _group_pairs(variants: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[pa.RecordBatch]:
+    """Pairs within ``distance`` among rows that share a variant, sorted by it."""
+    edges = np.r_[0, np.flatnonzero(variants[1:] != variants[:-1]) + 1, len(variants)]
+    done = 0
+    for k in np.flatnonzero(np.diff(edges) > DENSE):
+        start, end = edges[k], edges[k + 1]
+        yield from _close_pairs(variants[done:start], prints[done:start], distance)
+        yield from _dense_pairs(prints[start:end], distance)
+        done = end
+    yield from _close_pairs(variants[done:], prints[done:], distance)
+
+
 def _link_batches(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Links among rows sorted by variant; the last variant waits for the next batch."""
     variants = prints = np.empty(0, np.int64)
@@ -102,9 +150,9 @@ def _link_batches(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[
         variants = np.concatenate([variants, np.asarray(batch["variant"])])
         prints = np.concatenate([prints, np.asarray(batch["fingerprint"])])
         whole = np.searchsorted(variants, variants[-1]) if len(variants) else 0
-        yield from _close_pairs(variants[:whole], prints[:whole], distance)
+        yield from _group_pairs(variants[:whole], prints[:whole], distance)
         variants, prints = variants[whole:], prints[whole:]
-    yield from _close_pairs(variants, prints, distance)
+    yield from _group_pairs(variants, prints, distance)
 
 
 def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
