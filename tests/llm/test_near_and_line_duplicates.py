@@ -121,9 +121,9 @@ def brute_lines(rows, least_chars, least_docs):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("partitions", ["1", "40"])
-def test_repeated_lines(spark, odd_documents, partitions):
-    """With 40 partitions, the most frequent line covers several of them."""
+@pytest.mark.parametrize("partitions,batch", [("1", "10000"), ("40", "10000"), ("1", "3"), ("7", "2")])
+def test_repeated_lines(spark, odd_documents, partitions, batch):
+    """With many partitions or small batches, the most frequent line covers several of them."""
     line = "ein Satz, der überall steht"
     rows = list(odd_documents) + [(600 + i, f"{i}\n \t{line.upper()}\r\n{line}\nend {i % 7} of all these texts", None, None, None) for i in range(300)]
     rows += [(None, f"{line}\nx", None, None, None), (None, line, None, None, None), (899, line, None, None, None), (899, line, None, None, None)]
@@ -131,11 +131,13 @@ def test_repeated_lines(spark, odd_documents, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     try:
         got = line_dedup.line_digests(docs, least_chars=20, least_docs=5).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(map(tuple, got), key=str) == brute_lines(rows, 20, 5)
 
 

@@ -58,31 +58,38 @@ def _line_batches(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterat
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["high", "low", "doc", "text_hash", "line"])
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray] | None:
-    """A partition's columns, with the starts of its documents (within a line) and lines."""
-    batches = [b for b in batches if len(b)]
-    if not batches:
-        return None
-    table = pa.Table.from_batches(batches)
-    rows = {c: table[c].to_numpy() for c in table.column_names}
-    changed = lambda *names: np.r_[True, np.any([rows[n][1:] != rows[n][:-1] for n in names], axis=0)]
-    return rows | {"new_line": changed("high", "low"), "new_doc": changed("high", "low", "doc")}
+def _lines(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Of rows sorted by line and document: where each line starts, its number of documents,
+    and for each row the number of its line."""
+    new_line = np.r_[True, (rows["high"][1:] != rows["high"][:-1]) | (rows["low"][1:] != rows["low"][:-1])]
+    new_doc = new_line | np.r_[True, rows["doc"][1:] != rows["doc"][:-1]]
+    starts = np.flatnonzero(new_line)
+    return starts, np.add.reduceat(new_doc.astype(np.int64), starts), np.cumsum(new_line) - 1
+
+
+def _with_more(lines: list[dict], more: dict) -> None:
+    """Add what comes next in sort order: more documents of the last line, or another line."""
+    if lines and (last := lines[-1])["high"] == more["high"] and last["low"] == more["low"]:
+        last["docs"] += more["docs"] - (last["last_doc"] == more["first_doc"])
+        last["last_doc"] = more["last_doc"]
+    else:
+        lines.append(dict(more))
 
 
 def _edge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the first and the last line of a partition have in it: documents, and the first and last of them."""
-    if (rows := _read(batches)) is None:
-        return
-    starts = np.flatnonzero(rows["new_line"])
-    ends = np.r_[starts[1:], len(rows["doc"])]
-    out = []
-    for k in (0, len(starts) - 1):
-        s, e = starts[k], ends[k]
-        out.append({
-            "part": TaskContext.get().partitionId(), "last": k > 0, "high": int(rows["high"][s]), "low": int(rows["low"][s]),
-            "docs": int(rows["new_doc"][s:e].sum()), "first_doc": int(rows["doc"][s]), "last_doc": int(rows["doc"][e - 1]),
-        })
-    yield pa.RecordBatch.from_pylist(out if len(starts) > 1 else out[:1])
+    lines = []
+    for batch in filter(len, batches):
+        rows = {c: np.asarray(batch[c]) for c in ("high", "low", "doc")}
+        starts, docs, _ = _lines(rows)
+        ends = np.r_[starts[1:], len(batch)]
+        for k in sorted({0, len(starts) - 1}):
+            s, e = starts[k], ends[k]
+            _with_more(lines, {"high": int(rows["high"][s]), "low": int(rows["low"][s]), "docs": int(docs[k]), "first_doc": int(rows["doc"][s]), "last_doc": int(rows["doc"][e - 1])})
+        lines = lines[:1] + lines[1:][-1:]
+    if lines:
+        part = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pylist([{"part": part, "last": k > 0} | line for k, line in enumerate(lines)])
 
 
 _EDGE = "part long, last boolean, high long, low long, docs long, first_doc long, last_doc long"
@@ -91,30 +98,39 @@ _EDGE = "part long, last boolean, high long, low long, docs long, first_doc long
 def _joined_edges(edges: list) -> dict[int, dict[tuple[int, int], tuple[int, int]]]:
     """For each partition and each line at its edges: the line's documents in all partitions,
     and the first of them."""
-    out, lines = {}, {}
-    for e in sorted(edges, key=lambda e: (e["part"], e["last"])):
-        key = (e["high"], e["low"])
-        if key in lines:
-            docs, first, last = lines[key]
-            lines[key] = docs + e["docs"] - (last == e["first_doc"]), first, e["last_doc"]
-        else:
-            lines[key] = e["docs"], e["first_doc"], e["last_doc"]
-        out.setdefault(e["part"], []).append(key)
-    return {part: {key: lines[key][:2] for key in keys} for part, keys in out.items()}
+    lines, places = [], []
+    for e in sorted((e.asDict() for e in edges), key=lambda e: (e["part"], e["last"])):
+        _with_more(lines, e)
+        places.append((e["part"], len(lines) - 1))
+    out = {}
+    for part, k in places:
+        out.setdefault(part, {})[lines[k]["high"], lines[k]["low"]] = lines[k]["docs"], lines[k]["first_doc"]
+    return out
 
 
 def _dropped_batches(batches: Iterator[pa.RecordBatch], edges: dict, least_docs: int) -> Iterator[pa.RecordBatch]:
-    """The lines that go: all of a repeated line but those of its first document."""
-    if (rows := _read(batches)) is None:
-        return
-    starts = np.flatnonzero(rows["new_line"])
-    docs, first = np.add.reduceat(rows["new_doc"].astype(np.int64), starts), rows["doc"][starts].copy()
-    for k in {0, len(starts) - 1}:
-        key = (int(rows["high"][starts[k]]), int(rows["low"][starts[k]]))
-        docs[k], first[k] = edges[TaskContext.get().partitionId()][key]
-    of_line = np.cumsum(rows["new_line"]) - 1
-    gone = (docs[of_line] >= least_docs) & (rows["doc"] != first[of_line])
-    yield pa.RecordBatch.from_arrays([pa.array(rows[c][gone]) for c in ("doc", "text_hash", "line")], ["doc", "text_hash", "line"])
+    """The lines that go: all of a repeated line but those of its first document.
+
+    A line that continues in the next batch waits for it only until it has ``least_docs``
+    documents; from then on, its first document is all that must be remembered.
+    """
+    names = ["high", "low", "doc", "text_hash", "line"]
+    at_edges, current, waiting = edges.get(TaskContext.get().partitionId(), {}), {}, None
+    for batch in filter(len, batches):
+        rows = {c: np.asarray(batch[c]) for c in names}
+        if waiting:
+            rows = {c: np.r_[waiting[c], rows[c]] for c in names}
+        starts, docs, of_line = _lines(rows)
+        first = rows["doc"][starts]
+        for (high, low), known in (current | at_edges).items():
+            k = np.flatnonzero((rows["high"][starts] == high) & (rows["low"][starts] == low))
+            docs[k], first[k] = known
+        gone = (docs[of_line] >= least_docs) & (rows["doc"] != first[of_line])
+        yield pa.RecordBatch.from_arrays([pa.array(rows[c][gone]) for c in names[2:]], names[2:])
+        s = starts[-1]
+        decided = docs[-1] >= least_docs
+        current = {(int(rows["high"][s]), int(rows["low"][s])): (int(docs[-1]), int(first[-1]))} if decided else {}
+        waiting = None if decided else {c: rows[c][s:] for c in names}
 
 
 def pack_lines(dropped: list[int]) -> bytes:
