@@ -56,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the documents of ``base``; stage results lie in a fresh folder under
-    the shared checkpoint folder."""
+    """All stages over the documents of ``base``. The result lies in a fresh folder under the
+    shared checkpoint folder; what a stage wrote is removed once the next one is done."""
     folder, docs = run_dir(spark, "corpus"), load(spark, base, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, base).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(finished, True)
     return docs

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
@@ -46,4 +47,7 @@ def test_run(spark, tmp_path):
     spark.createDataFrame([(1, "a b c", "xx", "s", 5), (2, "a b c", "xx", "s", 5)], DOCUMENTS).write.parquet(f"{base}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{base}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{base}/benchmark.parquet")
-    assert {r.doc_id for r in corpus_pipeline.run(spark, base).collect()} == {1}
+    out = corpus_pipeline.run(spark, base)
+    assert {r.doc_id for r in out.collect()} == {1}
+    folder = os.path.dirname(os.path.dirname(out.inputFiles()[0].removeprefix("file://")))
+    assert os.listdir(folder) == [str(len(corpus_pipeline.STAGES) - 1)]
