@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.operators import vectors
 from vitrine.plans import active_customers, customer_history
@@ -101,6 +102,25 @@ def test_nearest_vectors_against_exhaustive_search(spark, monkeypatch):
     assert sorted((r.vec_id, r.neighbour_id, r.position) for r in got if r.vec_id not in place) == [(5005, 5006, 1), (5006, 5005, 1)]
 
 
+def test_each_vector_is_sent_to_as_many_places_however_many_there_are(spark, monkeypatch):
+    rows = lambda n: spark.range(n).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("vector"))
+    assert [vectors._pairs_of_parts(rows(n)).count() for n in (500, 50_000)] == [500 * vectors.PARTS, 50_000 * vectors.PARTS]
+    # Parts stay small enough for a task's memory.
+    monkeypatch.setattr(vectors, "BLOCK", 100)
+    pairs = vectors._pairs_of_parts(rows(2000)).groupBy("low", "high").count().collect()
+    assert len(pairs) == 20 * 21 / 2 and max(r["count"] for r in pairs) < 300
+
+
+def test_largest_values_with_ties():
+    rng = np.random.default_rng(5)
+    for columns in (3, 10, 319, 352, 1000):
+        values = rng.integers(0, 60, (40, columns)).astype(np.float32)
+        values[:5] = -np.inf
+        got = vectors._largest(values, 10)
+        assert all(len(set(row)) == min(10, columns) for row in got.tolist())
+        assert (np.sort(np.take_along_axis(values, got, axis=1)) == np.sort(values)[:, -10:]).all()
+
+
 TEAMS = "id long, campeonato long, time string, jogadores array<struct<nome: string, gols: int, cartoes: int>>, estatisticas struct<vitorias: int, empates: int, derrotas: int>, patrocinadores map<string, int>"
 
 
